@@ -157,6 +157,16 @@ def delete_by_key(target: DataFrame, doomed: DataFrame, key: str) -> tuple[DataF
     return kept, not_found
 
 
+def apply_deletes(target: DataFrame, doomed: DataFrame, key: str, out: str) -> DataFrame:
+    """Write the target without the doomed keys to ``out`` and the unknown keys beside it.
+
+    Deleting the same keys again from the written table changes nothing.
+    """
+    kept, not_found = delete_by_key(target, doomed, key)
+    not_found.write.mode("overwrite").parquet(f"{out}/not_found")
+    return persist(kept, f"{out}/table")
+
+
 def merged_account_map(users: DataFrame) -> DataFrame:
     """user_id → smallest user_id of the accounts sharing its normalised email (groups of 2+)."""
     keyed = users.select("user_id", norm_lower("email").alias("_email")).where(
@@ -234,12 +244,6 @@ FROM (SELECT user_id, count(*) AS orders FROM shop_orders WHERE user_id IS NOT N
 LEFT JOIN app_users u ON u.user_id = o.user_id
 """
 
-DELETE_BY_KEY_SQL = """
-SELECT order_id, user_id, order_date, total_amount, payment_status FROM shop_orders
-WHERE order_id NOT IN (SELECT order_id FROM order_items
-                       WHERE (quantity IS NULL OR quantity <= 0) AND order_id IS NOT NULL)
-"""
-
 CASCADE_KEYS_SQL = """
 WITH k AS (SELECT user_id, lower(trim(email)) AS e FROM app_users WHERE email IS NOT NULL),
      g AS (SELECT e, min(user_id) AS survivor FROM k GROUP BY e HAVING count(*) >= 2),
@@ -318,16 +322,6 @@ def run_lookup_order_users(spark: SparkSession, src: str) -> DataFrame:
     return lookup_order_users(_orders(spark, src), read_table(spark, src, "app_users"))
 
 
-def run_delete_by_key(spark: SparkSession, src: str) -> DataFrame:
-    """Delete orders whose items carry a bad quantity; record doomed keys not found."""
-    out = run_folder(spark, "delete_by_key")
-    items = _items(spark, src)
-    doomed = items.where(F.col("quantity").isNull() | (F.col("quantity") <= 0)).select("order_id")
-    kept, not_found = delete_by_key(_orders(spark, src).select(*ORDER_COLUMNS), doomed, "order_id")
-    not_found.write.mode("overwrite").parquet(f"{out}/not_found")
-    return persist(kept, f"{out}/shop_orders")
-
-
 def run_cascade_keys(spark: SparkSession, src: str) -> DataFrame:
     """Merge accounts sharing an email and re-key their orders; write both results."""
     out = run_folder(spark, "cascade_keys")

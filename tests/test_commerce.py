@@ -14,7 +14,6 @@ CASES = [
     (C.run_order_totals_reconciliation, C.ORDER_TOTALS_RECONCILIATION_SQL),
     (C.run_monthly_product_revenue, C.MONTHLY_PRODUCT_REVENUE_SQL),
     (C.run_lookup_order_users, C.LOOKUP_ORDER_USERS_SQL),
-    (C.run_delete_by_key, C.DELETE_BY_KEY_SQL),
     (C.run_cascade_keys, C.CASCADE_KEYS_SQL),
 ]
 
@@ -30,3 +29,13 @@ def test_load_orders_sorted_within_month(spark):
     folder = data_dir("sf0.001")
     out = C.run_load_orders(spark, folder)
     assert out.count() == spark.read.parquet(f"{folder}/shop_orders.parquet").count()
+
+
+def test_delete_twice_changes_nothing(spark, scratch_dir):
+    orders = spark.read.parquet(f"{data_dir('sf0.001')}/shop_orders.parquet").select(*C.ORDER_COLUMNS)
+    doomed = orders.limit(5).select("order_id").unionByName(
+        spark.createDataFrame([(-1,)], "order_id bigint"))
+    once = C.apply_deletes(orders, doomed, "order_id", f"{scratch_dir}/a")
+    twice = C.apply_deletes(once, doomed, "order_id", f"{scratch_dir}/b")
+    assert once.count() == orders.count() - 5 == twice.count()
+    assert spark.read.parquet(f"{scratch_dir}/a/not_found").count() == 1
