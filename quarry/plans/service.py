@@ -295,3 +295,17 @@ def run_prediction_log(spark: SparkSession, src: str) -> DataFrame:
     path = f"{run_folder(spark, 'prediction_log')}/predictions"
     append_predictions(_requests(spark, src), path)
     return spark.read.parquet(path)
+
+
+def run_publish_topic(spark: SparkSession, src: str) -> DataFrame:
+    """Publish every request as a JSON message keyed by request id.
+
+    Without broker settings the topic is a folder of files with the same
+    (key, value) records; with them, ``write_topic(..., 'kafka', options)``
+    sends the same DataFrame to Kafka.
+    """
+    from quarry.streaming.topic import encode_messages, write_topic
+
+    path = f"{run_folder(spark, 'publish_topic')}/topic"
+    write_topic(encode_messages(_requests(spark, src), "request_id"), fmt="parquet", path=path)
+    return spark.read.parquet(path)
