@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import (ColumnRule, check_columns, domain_violations,
-                                      duplicate_keys, orphans, with_problems)
+                                      duplicate_keys, orphan_counts, with_problems)
 from quarry.sources.tables import read_table
 
 # NOT NULL and range constraints the export ledger declares for a deal.
@@ -80,9 +80,7 @@ def check_unique_keys(tables: dict[str, DataFrame], keys=UNIQUE_KEYS) -> DataFra
 def check_foreign_keys(tables: dict[str, DataFrame], relations=FOREIGN_KEYS) -> DataFrame:
     parts = []
     for child, ccol, parent, pcol in relations:
-        lost = orphans(tables[child].select(ccol), tables[parent], ccol, pcol)
-        counts = lost.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                          F.count_distinct(ccol).alias("orphan_keys"))
+        counts = orphan_counts(tables[child].select(ccol), tables[parent], ccol, pcol)
         total = tables[child].agg(F.count(F.lit(1)).alias("child_rows"))
         parts.append(total.crossJoin(counts).select(
             F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pcol}").alias("parent"),

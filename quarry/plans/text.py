@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import count_if, seeded_order_key
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.sequence import with_position
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
@@ -51,8 +52,10 @@ def build_vocabulary(texts: DataFrame, text_col: str = "text") -> DataFrame:
 def _encode(df: DataFrame, key: str, col: str, vocab: DataFrame, length: int) -> DataFrame:
     """Per key: [START] + ids of the first length-2 tokens + [END], padded to ``length``."""
     body = length - 2
+    # Common tokens would make a shuffle join on token skewed; the vocabulary
+    # is shipped whole when its size allows.
     exploded = (df.select(key, F.posexplode(F.slice(tokens(col), 1, body)).alias("pos", "token"))
-                  .join(vocab, "token", "left")
+                  .join(broadcast_if_small(vocab), "token", "left")
                   .select(key, "pos", F.coalesce("token_id", F.lit(UNK)).alias("token_id")))
     ids = (exploded.groupBy(key)
                    .agg(F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("_s"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import norm_upper
+from quarry.operators.joins import broadcast_if_small
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
 
@@ -168,7 +169,9 @@ def vault_sales_view(hubs: DataFrame, link: DataFrame, versions: DataFrame) -> D
                  .select(F.col("hash_key").alias(f"hk_{hub}"),
                          F.split("business_key", r"\|\|").alias("_p")))
         h = h.select(f"hk_{hub}", *[F.col("_p")[i].alias(p) for i, p in enumerate(parts)])
-        out = out.join(h, f"hk_{hub}", "left")
+        # Small hubs (segments, products) hold few keys that each cover many
+        # links; broadcasting them keeps those keys out of a shuffle join.
+        out = out.join(broadcast_if_small(h), f"hk_{hub}", "left")
     ship = _latest(versions, "s_order_shipping", ["ship_mode"]) \
         .withColumnRenamed("hash_key", "hk_order")
     geo = _latest(versions, "s_geography", ["postal_code", "region"]) \
