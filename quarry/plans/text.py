@@ -1,18 +1,19 @@
 """Text jobs: tokenising and encoding pairs for a summariser, overlap metrics, prompts, ids.
 
 Tokens are maximal runs of Unicode letters or digits, lower-cased, taken with
-the JVM regex engine over whole texts. N-gram statistics explode tokens and
-aggregate, so long documents spread over tasks like any other rows; only the
-longest-common-subsequence dynamic programme runs in Python, per Arrow batch.
+the JVM regex engine over whole texts. Overlap metrics count n-gram matches
+and the longest common subsequence of each pair where the pair lives (a
+small Arrow-batched helper, since pairs are independent) and aggregate the
+per-pair numbers across the corpus with Spark.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,46 +102,73 @@ def ngrams(toks: Column, n: int) -> Column:
                        lambda i: F.concat_ws(" ", F.slice(toks, i + 1, n)))
 
 
-def _ngram_counts(pairs: DataFrame, col: str, n: int) -> DataFrame:
-    grams = F.when(F.size(col) >= n, ngrams(F.col(col), n)).otherwise(F.array().cast("array<string>"))
-    return (pairs.select("pair_id", F.explode(grams).alias("gram"))
-                 .groupBy("pair_id", "gram").agg(F.count(F.lit(1)).alias("c")))
-
-
-def ngram_overlap(pairs: DataFrame, n: int) -> DataFrame:
-    """Per pair: clipped n-gram matches and n-gram totals of prediction and reference."""
-    pred = _ngram_counts(pairs, "pred", n).withColumnRenamed("c", "cp")
-    ref = _ngram_counts(pairs, "ref", n).withColumnRenamed("c", "cr")
-    match = (pred.join(ref, ["pair_id", "gram"])
-                 .groupBy("pair_id").agg(F.sum(F.least("cp", "cr")).alias("overlap")))
-    sizes = pairs.select("pair_id",
-                         F.greatest(F.size("pred") - n + 1, F.lit(0)).alias("pred_n"),
-                         F.greatest(F.size("ref") - n + 1, F.lit(0)).alias("ref_n"))
-    return (sizes.join(match, "pair_id", "left")
-                 .select("pair_id", F.coalesce("overlap", F.lit(0)).alias("overlap"),
-                         "pred_n", "ref_n"))
+def clipped_overlap(pred: Sequence, ref: Sequence, n: int) -> int:
+    """Matches of prediction n-grams in the reference, each counted at most as often as there."""
+    if len(pred) < n or len(ref) < n:
+        return 0
+    cp = Counter(tuple(pred[i:i + n]) for i in range(len(pred) - n + 1))
+    cr = Counter(tuple(ref[i:i + n]) for i in range(len(ref) - n + 1))
+    return sum((cp & cr).values())
 
 
 def lcs_length(a: Sequence, b: Sequence) -> int:
-    """Longest common subsequence length, one vectorised row update per token of ``a``."""
-    if len(a) == 0 or len(b) == 0:
+    """Longest common subsequence length, bit-parallel over ``b`` (Allison and Dix 1986).
+
+    Bit j of ``v`` tracks row differences of the dynamic programme at column
+    j; one addition and a few masks advance a whole row per token of ``a``.
+    """
+    m = len(b)
+    if len(a) == 0 or m == 0:
         return 0
-    bb = np.asarray(b, dtype=object)
-    prev = np.zeros(len(bb) + 1, dtype=np.int64)
-    for tok in a:
-        t = np.where(bb == tok, prev[:-1] + 1, prev[1:])
-        prev = np.concatenate(([0], np.maximum.accumulate(t)))
-    return int(prev[-1])
+    masks: dict = {}
+    for j, y in enumerate(b):
+        masks[y] = masks.get(y, 0) | (1 << j)
+    full = (1 << m) - 1
+    v = full
+    for x in a:
+        u = v & masks.get(x, 0)
+        v = ((v + u) | (v - u)) & full
+    return m - bin(v).count("1")
+
+
+MAX_N = 4
+
+
+def _pair_stats(pred: pd.Series, ref: pd.Series) -> pd.DataFrame:
+    rows = []
+    for p, r in zip(pred, ref):
+        p = list(p) if p is not None else []
+        r = list(r) if r is not None else []
+        rows.append([clipped_overlap(p, r, n) for n in range(1, MAX_N + 1)] + [lcs_length(p, r)])
+    return pd.DataFrame(rows, columns=[f"o{n}" for n in range(1, MAX_N + 1)] + ["lcs"])
+
+
+def pair_stats(pred: str, ref: str) -> Column:
+    """Struct of clipped n-gram matches o1..o4 and the LCS length of two token-array columns.
+
+    Each pair is independent, so the counting runs where the pair is, per
+    Arrow batch, and only the per-pair numbers move on.
+    """
+    schema = ", ".join([f"o{n} bigint" for n in range(1, MAX_N + 1)] + ["lcs bigint"])
+    return F.pandas_udf(_pair_stats, schema)(F.col(pred), F.col(ref))
+
+
+def with_pair_stats(pairs: DataFrame) -> DataFrame:
+    """(pair_id, pred and ref lengths, o1..o4, lcs) per token pair."""
+    return spread(pairs).select("pair_id", F.size("pred").alias("lp"), F.size("ref").alias("lr"),
+                        pair_stats("pred", "ref").alias("s")).select("pair_id", "lp", "lr", "s.*")
 
 
-def _lcs_lengths(pred: pd.Series, ref: pd.Series) -> pd.Series:
-    return pd.Series([lcs_length(list(p) if p is not None else [],
-                                 list(r) if r is not None else []) for p, r in zip(pred, ref)])
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores, for CPU-heavy steps."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
-def lcs_column(pred: str, ref: str) -> Column:
-    """LCS length of two token-array columns, computed per Arrow batch."""
-    return F.pandas_udf(_lcs_lengths, "bigint")(F.col(pred), F.col(ref))
+def _count(length: Column, n: int) -> Column:
+    return F.greatest(length - (n - 1), F.lit(0))
 
 
 def _f_score(overlap: Column, pred_n: Column, ref_n: Column) -> Column:
@@ -151,25 +179,22 @@ def _f_score(overlap: Column, pred_n: Column, ref_n: Column) -> Column:
 
 def rouge(pairs: DataFrame) -> DataFrame:
     """Mean ROUGE-1, ROUGE-2 and ROUGE-L F-scores over (pair_id, pred, ref) token pairs."""
-    r1 = ngram_overlap(pairs, 1).select("pair_id", _f_score(F.col("overlap"), F.col("pred_n"),
-                                                            F.col("ref_n")).alias("rouge1"))
-    r2 = ngram_overlap(pairs, 2).select("pair_id", _f_score(F.col("overlap"), F.col("pred_n"),
-                                                            F.col("ref_n")).alias("rouge2"))
-    rl = pairs.select("pair_id", _f_score(lcs_column("pred", "ref"), F.size("pred"),
-                                          F.size("ref")).alias("rouge_l"))
-    per = r1.join(r2, "pair_id").join(rl, "pair_id")
+    st = with_pair_stats(pairs)
+    lp, lr = F.col("lp"), F.col("lr")
+    per = st.select(_f_score(F.col("o1"), _count(lp, 1), _count(lr, 1)).alias("rouge1"),
+                    _f_score(F.col("o2"), _count(lp, 2), _count(lr, 2)).alias("rouge2"),
+                    _f_score(F.col("lcs"), lp, lr).alias("rouge_l"))
     return per.agg(F.count(F.lit(1)).alias("pairs"), F.avg("rouge1").alias("rouge1"),
                    F.avg("rouge2").alias("rouge2"), F.avg("rouge_l").alias("rouge_l"))
 
 
-def bleu(pairs: DataFrame, max_n: int = 4) -> DataFrame:
+def bleu(pairs: DataFrame, max_n: int = MAX_N) -> DataFrame:
     """Corpus BLEU with brevity penalty, no smoothing, over (pair_id, pred, ref) token pairs."""
-    parts = []
-    for n in range(1, max_n + 1):
-        o = ngram_overlap(pairs, n).agg(F.sum("overlap").alias("m"), F.sum("pred_n").alias("t"))
-        parts.append(o.select(F.try_divide(F.col("m").cast("double"), F.col("t")).alias(f"p{n}")))
-    lengths = pairs.agg(F.sum(F.size("pred")).alias("c"), F.sum(F.size("ref")).alias("r"))
-    row = reduce(lambda a, b: a.crossJoin(b), parts + [lengths])
+    st = with_pair_stats(pairs)
+    lp = F.col("lp")
+    row = st.agg(*[F.try_divide(F.sum(f"o{n}").cast("double"), F.sum(_count(lp, n)))
+                   .alias(f"p{n}") for n in range(1, max_n + 1)],
+                 F.sum("lp").alias("c"), F.sum("lr").alias("r"))
     bp = F.when(F.col("c") > F.col("r"), 1.0).otherwise(F.exp(1 - F.col("r") / F.col("c")))
     ps = [F.col(f"p{n}") for n in range(1, max_n + 1)]
     any_zero = reduce(lambda a, b: a | b, [F.coalesce(p, F.lit(0.0)) == 0 for p in ps])

@@ -195,30 +195,39 @@ def sales_by_segment_region(view: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"))
 
 
-def build_vault(rows: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Apply the staged loads in load order and write hubs, link and satellites under ``out``.
+def _write_vault_part(df: DataFrame, path: str, key: str, mode: str) -> None:
+    """Clustered by hash key and partitioned by load date, like the vault's DDL asks."""
+    (df.withColumn("load_date", F.to_date("load_date_ts")).repartition(key)
+       .write.mode(mode).partitionBy("load_date").parquet(path))
 
-    Each load is appended only with what is new against the vault written so
-    far, so the stored tables are exactly what repeated daily loads produce.
-    Hubs, link and satellites are written clustered by hash key and
-    partitioned by load time.
+
+def build_vault(rows: DataFrame, out: str, per_load: bool = False) -> dict[str, DataFrame]:
+    """Load staged lines into hubs, link and satellites under ``out`` and return them.
+
+    By default all loads present are applied in one pass, which gives exactly
+    the tables that applying them one by one in load order gives (first
+    sightings and change-only versions do not depend on batching). With
+    ``per_load`` each load is appended against the vault written so far, the
+    way a daily job runs.
     """
-    staged = persist(stage(rows), f"{out}/staging")
-    loads = [r.load_ts for r in staged.select("load_ts").distinct().orderBy("load_ts").collect()]
-    paths = {"hubs": f"{out}/hubs", "link": f"{out}/l_sales", "satellites": f"{out}/satellites"}
     spark = rows.sparkSession
-    for i, ts in enumerate(loads):
-        batch = staged.where(F.col("load_ts") == F.lit(ts))
-        prev = {k: spark.read.parquet(p) for k, p in paths.items()} if i else {}
+    staged = persist(stage(rows), f"{out}/staging")
+    paths = {"hubs": (f"{out}/hubs", "hash_key"), "link": (f"{out}/l_sales", "link_hash"),
+             "satellites": (f"{out}/satellites", "hash_key")}
+    if per_load:
+        loads = [r.load_ts for r in staged.select("load_ts").distinct().orderBy("load_ts").collect()]
+        batches = [staged.where(F.col("load_ts") == F.lit(ts)) for ts in loads]
+    else:
+        batches = [staged]
+    for i, batch in enumerate(batches):
+        prev = {k: spark.read.parquet(p) for k, (p, _) in paths.items()} if i else {}
         new = {"hubs": load_hubs(batch, prev.get("hubs")),
                "link": load_sales_link(batch, prev.get("link")),
                "satellites": load_satellites(batch, prev.get("satellites"))}
         for k, df in new.items():
-            (df.withColumn("load_date", F.to_date("load_date_ts"))
-               .repartition("hash_key" if k != "link" else "link_hash")
-               .write.mode("append" if i else "overwrite").partitionBy("load_date")
-               .parquet(paths[k]))
-    return {k: spark.read.parquet(p).drop("load_date") for k, p in paths.items()}
+            path, key = paths[k]
+            _write_vault_part(df, path, key, "append" if i else "overwrite")
+    return {k: spark.read.parquet(p).drop("load_date") for k, (p, _) in paths.items()}
 
 
 _STAGE_SQL = """

@@ -40,7 +40,7 @@ def test_satellite_a_b_a_keeps_three_versions(spark, scratch_dir):
     loads = [dt.datetime(2024, m, 1) for m in (2, 4, 6)]
     rows = [_row(1, loads[0], "A", None), _row(2, loads[1], "B", None), _row(3, loads[2], "A", None)]
     df = spark.createDataFrame(rows, SCHEMA)
-    vault = V.build_vault(df, scratch_dir + "/v")
+    vault = V.build_vault(df, scratch_dir + "/v", per_load=True)
     ship = vault["satellites"].where("satellite = 's_order_shipping'").orderBy("load_date_ts")
     assert [r.ship_mode for r in ship.collect()] == ["A", "B", "A"]
     geo = vault["satellites"].where("satellite = 's_geography'").collect()
@@ -56,3 +56,11 @@ def test_reapplying_a_load_adds_nothing(spark, scratch_dir):
     sats = V.load_satellites(staged)
     assert V.load_hubs(staged, hubs).count() == 0
     assert V.load_satellites(staged, sats).count() == 0
+
+
+def test_per_load_equals_one_pass(spark, scratch_dir):
+    rows = spark.read.parquet(f"{data_dir('odd')}/superstore_rows.parquet")
+    a = V.build_vault(rows, scratch_dir + "/a")
+    b = V.build_vault(rows, scratch_dir + "/b", per_load=True)
+    for k in ("hubs", "link", "satellites"):
+        assert sorted(a[k].collect()) == sorted(b[k].collect())
