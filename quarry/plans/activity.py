@@ -135,8 +135,10 @@ FROM e GROUP BY d
 
 
 def _inputs(spark: SparkSession, src: str):
-    return (migrate_sessions(read_table(spark, src, "user_sessions")),
-            migrate_tickets(read_table(spark, src, "support_tickets")),
+    return (migrate_sessions(read_table(spark, src, "user_sessions"),
+                             ["session_id", "user_id", "start_time"]),
+            migrate_tickets(read_table(spark, src, "support_tickets"),
+                            ["ticket_id", "user_id", "status", "created_at"]),
             read_table(spark, src, "shop_orders"),
             dedup_transactions(read_table(spark, src, "card_transactions")))
 

@@ -49,14 +49,19 @@ def latest_export(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
                           ["exported_at", "doc_id"]).select(*columns)
 
 
-def migrate_sessions(docs: DataFrame) -> DataFrame:
-    """Sessions table: one row per session_id from its latest export, values untouched."""
-    return latest_export(docs, "session_id", SESSION_COLUMNS)
+def migrate_sessions(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Sessions table: one row per session_id from its latest export, values untouched.
+
+    ``columns`` narrows the carried columns when only some are needed (the
+    latest row is picked with all columns in one struct, which Spark cannot
+    prune afterwards).
+    """
+    return latest_export(docs, "session_id", columns or SESSION_COLUMNS)
 
 
-def migrate_tickets(docs: DataFrame) -> DataFrame:
+def migrate_tickets(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Tickets table: one row per ticket_id from its latest export."""
-    return latest_export(docs, "ticket_id", TICKET_COLUMNS)
+    return latest_export(docs, "ticket_id", columns or TICKET_COLUMNS)
 
 
 def migrate_price_history(docs: DataFrame) -> DataFrame:
@@ -84,6 +89,12 @@ QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY exported_at DESC, do
 """
 
 
+# Columns the marts read from the migrated tables.
+MART_SESSION_COLUMNS = ["session_id", "user_id", "start_time", "end_time", "pages_visited",
+                        "device"]
+MART_TICKET_COLUMNS = ["ticket_id", "status", "issue_type", "created_at", "updated_at"]
+
+
 # ---------------------------------------------------------------- marts
 
 def user_activity_mart(sessions: DataFrame, now: dt.datetime | None = None) -> DataFrame:
@@ -346,18 +357,26 @@ def build_warehouse(sessions_docs: DataFrame, tickets_docs: DataFrame, price_doc
 
 # ---------------------------------------------------------------- jobs
 
-def _sessions(spark: SparkSession, src: str) -> DataFrame:
-    return migrate_sessions(read_table(spark, src, "user_sessions"))
+def _sessions(spark: SparkSession, src: str, columns: list[str] | None = None) -> DataFrame:
+    return migrate_sessions(read_table(spark, src, "user_sessions"), columns)
 
 
-def _tickets(spark: SparkSession, src: str) -> DataFrame:
-    return migrate_tickets(read_table(spark, src, "support_tickets"))
+def _tickets(spark: SparkSession, src: str, columns: list[str] | None = None) -> DataFrame:
+    return migrate_tickets(read_table(spark, src, "support_tickets"), columns)
 
 
 def _prices(spark: SparkSession, src: str) -> DataFrame:
     return migrate_price_history(read_table(spark, src, "price_history"))
 
 
+def _mart_sessions(spark: SparkSession, src: str) -> DataFrame:
+    return _sessions(spark, src, MART_SESSION_COLUMNS)
+
+
+def _mart_tickets(spark: SparkSession, src: str) -> DataFrame:
+    return _tickets(spark, src, MART_TICKET_COLUMNS)
+
+
 def run_migrate_sessions(spark: SparkSession, src: str) -> DataFrame:
     """Migrate session documents and write the sessions table."""
     return persist(_sessions(spark, src), f"{run_folder(spark, 'migrate_sessions')}/sessions")
@@ -376,13 +395,13 @@ def run_migrate_price_history(spark: SparkSession, src: str) -> DataFrame:
 def run_user_activity_mart(spark: SparkSession, src: str) -> DataFrame:
     """Rebuild the user activity mart in full."""
     folder = run_folder(spark, "user_activity_mart")
-    return persist(user_activity_mart(_sessions(spark, src)), f"{folder}/user_activity_mart")
+    return persist(user_activity_mart(_mart_sessions(spark, src)), f"{folder}/user_activity_mart")
 
 
 def run_support_efficiency_mart(spark: SparkSession, src: str) -> DataFrame:
     """Rebuild the support efficiency mart in full."""
     folder = run_folder(spark, "support_efficiency_mart")
-    return persist(support_efficiency_mart(_tickets(spark, src)), f"{folder}/support_mart")
+    return persist(support_efficiency_mart(_mart_tickets(spark, src)), f"{folder}/support_mart")
 
 
 def run_product_price_mart(spark: SparkSession, src: str) -> DataFrame:
@@ -392,28 +411,28 @@ def run_product_price_mart(spark: SparkSession, src: str) -> DataFrame:
 
 
 def run_user_activity_totals(spark: SparkSession, src: str) -> DataFrame:
-    return user_activity_totals(user_activity_mart(_sessions(spark, src)))
+    return user_activity_totals(user_activity_mart(_mart_sessions(spark, src)))
 
 
 def run_device_totals(spark: SparkSession, src: str) -> DataFrame:
-    return device_totals(user_activity_mart(_sessions(spark, src)))
+    return device_totals(user_activity_mart(_mart_sessions(spark, src)))
 
 
 def run_top_active_users(spark: SparkSession, src: str) -> DataFrame:
-    return top_active_users(user_activity_mart(_sessions(spark, src)),
+    return top_active_users(user_activity_mart(_mart_sessions(spark, src)),
                             read_table(spark, src, "app_users"))
 
 
 def run_query_user_activity(spark: SparkSession, src: str) -> DataFrame:
-    return query_user_activity(user_activity_mart(_sessions(spark, src)))
+    return query_user_activity(user_activity_mart(_mart_sessions(spark, src)))
 
 
 def run_support_totals(spark: SparkSession, src: str) -> DataFrame:
-    return support_totals(support_efficiency_mart(_tickets(spark, src)))
+    return support_totals(support_efficiency_mart(_mart_tickets(spark, src)))
 
 
 def run_support_issue_report(spark: SparkSession, src: str) -> DataFrame:
-    return support_issue_report(support_efficiency_mart(_tickets(spark, src)))
+    return support_issue_report(support_efficiency_mart(_mart_tickets(spark, src)))
 
 
 def run_query_product_prices(spark: SparkSession, src: str) -> DataFrame:
