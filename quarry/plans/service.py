@@ -62,11 +62,12 @@ def decode_payload(payload: str | Column = "payload") -> Column:
                     extra.alias("extra_keys"))
 
 
-def decode_messages(requests: DataFrame) -> DataFrame:
+def decode_messages(requests: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One row per request with its decode status, features and extra keys."""
+    extra = ["payload"] if keep_payload else []
     return (one_per_request(requests)
-            .select("request_id", decode_payload().alias("_d"))
-            .select("request_id", "_d.decode_status", "_d.features", "_d.extra_keys"))
+            .select("request_id", *extra, decode_payload().alias("_d"))
+            .select("request_id", "_d.decode_status", "_d.features", "_d.extra_keys", *extra))
 
 
 def linear_score(features: Column, weights: list[float] = MODEL_WEIGHTS) -> Column:
@@ -243,12 +244,10 @@ def _requests(spark: SparkSession, src: str) -> DataFrame:
 def run_decode_messages(spark: SparkSession, src: str) -> DataFrame:
     """Decode payloads; non-ok payloads are written to a quarantine with their status."""
     out = run_folder(spark, "decode_messages")
-    decoded = persist(decode_messages(_requests(spark, src)), f"{out}/decoded")
-    (decoded.where(F.col("decode_status") != "ok")
-            .join(one_per_request(_requests(spark, src)).select("request_id", "payload"),
-                  "request_id")
-            .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    return decoded
+    decoded = persist(decode_messages(_requests(spark, src), keep_payload=True), f"{out}/decoded")
+    decoded.where(F.col("decode_status") != "ok").write.mode("overwrite").parquet(
+        f"{out}/quarantine")
+    return decoded.drop("payload")
 
 
 def run_score_requests(spark: SparkSession, src: str) -> DataFrame:

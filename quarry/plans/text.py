@@ -300,8 +300,13 @@ def assign_short_ids(pages: DataFrame, existing: DataFrame, attempts: int = 10,
     done = None
     for attempt in range(1, attempts + 1):
         cand = waiting.withColumn("_cand", _short_id(F.col(key), attempt, seed))
-        fresh = cand.join(taken, "_cand", "left_anti")
-        first = (fresh.groupBy("_cand").agg(F.min(key).alias(key)))
+        # Taken ids are found by probing the taken set with this round's
+        # candidates; after the first round the candidates are few and are
+        # broadcast, so the growing taken set is never shuffled again.
+        hits = taken.join(broadcast_if_small(cand.select("_cand").distinct()), "_cand",
+                          "left_semi")
+        fresh = cand.join(hits, "_cand", "left_anti")
+        first = fresh.groupBy("_cand").agg(F.min(key).alias(key))
         won = (first.join(fresh, ["_cand", key])
                     .select(key, url, F.col("_cand").alias("short_id"),
                             F.lit(attempt).alias("attempts")).checkpoint(eager=True))
