@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import count_if, hours_between, minutes_between
@@ -314,6 +314,65 @@ FROM (""" + PRODUCT_PRICE_MART_SQL + """) m
 """
 
 
+# ---------------------------------------------------------------- behaviour reports
+
+# Session actions of the conversion funnel, in funnel order.
+FUNNEL_ACTIONS = ["view", "click", "purchase"]
+
+
+def session_action_funnel(sessions: DataFrame) -> DataFrame:
+    """Per device type as stored: sessions reaching each funnel action, and late actions.
+
+    Actions are looked at inside each session's own list with array
+    functions, so no action row is exploded or shuffled.
+    """
+    acts = F.coalesce(F.col("actions"), F.array())
+
+    def reached(action: str) -> Column:
+        return count_if(F.exists(acts, lambda a: a["type"] == action)).alias(f"{action}_sessions")
+
+    cols = [reached(t) for t in FUNNEL_ACTIONS]
+    late = F.size(F.filter(acts, lambda a: a["timestamp"] > F.col("end_time")))
+    return (sessions.groupBy(F.col("device.type").alias("device_type"))
+                    .agg(F.count(F.lit(1)).alias("sessions"), *cols,
+                         F.sum(F.when(F.col("end_time").isNotNull(), late)).cast("bigint")
+                         .alias("actions_after_end")))
+
+
+def ticket_message_stats(tickets: DataFrame) -> DataFrame:
+    """Per issue type as stored: tickets, tickets without messages, mean and most messages."""
+    n = F.when(F.col("messages").isNotNull(), F.size("messages"))
+    return (tickets.where(F.col("issue_type").isNotNull()).groupBy("issue_type")
+                   .agg(F.count(F.lit(1)).alias("tickets"),
+                        count_if(F.coalesce(n, F.lit(0)) == 0).alias("without_messages"),
+                        F.avg(n).alias("avg_messages"),
+                        F.max(n).cast("bigint").alias("max_messages")))
+
+
+SESSION_ACTION_FUNNEL_SQL = """
+WITH s AS (""" + MIGRATE_SESSIONS_SQL + """)
+SELECT device.type AS device_type, count(*) AS sessions,
+       count_if(list_bool_or(list_transform(coalesce(actions, []), lambda a: a.type = 'view')))
+         AS view_sessions,
+       count_if(list_bool_or(list_transform(coalesce(actions, []), lambda a: a.type = 'click')))
+         AS click_sessions,
+       count_if(list_bool_or(list_transform(coalesce(actions, []), lambda a: a.type = 'purchase')))
+         AS purchase_sessions,
+       sum(CASE WHEN end_time IS NOT NULL THEN
+             len(list_filter(coalesce(actions, []), lambda a: a.timestamp > end_time)) END)
+         AS actions_after_end
+FROM s GROUP BY 1
+"""
+
+TICKET_MESSAGE_STATS_SQL = """
+WITH t AS (""" + MIGRATE_TICKETS_SQL + """)
+SELECT issue_type, count(*) AS tickets,
+       count_if(coalesce(len(messages), 0) = 0) AS without_messages,
+       avg(len(messages)) AS avg_messages, max(len(messages)) AS max_messages
+FROM t WHERE issue_type IS NOT NULL GROUP BY issue_type
+"""
+
+
 # ---------------------------------------------------------------- whole job
 
 def build_warehouse(sessions_docs: DataFrame, tickets_docs: DataFrame, price_docs: DataFrame,
@@ -439,6 +498,15 @@ def run_query_product_prices(spark: SparkSession, src: str) -> DataFrame:
     return query_product_prices(product_price_mart(_prices(spark, src)))
 
 
+def run_session_action_funnel(spark: SparkSession, src: str) -> DataFrame:
+    return session_action_funnel(_sessions(spark, src, ["session_id", "end_time", "device",
+                                                         "actions"]))
+
+
+def run_ticket_message_stats(spark: SparkSession, src: str) -> DataFrame:
+    return ticket_message_stats(_tickets(spark, src, ["ticket_id", "issue_type", "messages"]))
+
+
 def run_build_warehouse(spark: SparkSession, src: str) -> DataFrame:
     """The whole daily warehouse job over the raw collections in ``src``."""
     return build_warehouse(read_table(spark, src, "user_sessions"),

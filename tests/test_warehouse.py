@@ -21,6 +21,8 @@ CASES = [
     (W.run_support_totals, W.SUPPORT_TOTALS_SQL, ()),
     (W.run_support_issue_report, W.SUPPORT_ISSUE_REPORT_SQL, ()),
     (W.run_query_product_prices, W.QUERY_PRODUCT_PRICES_SQL, ()),
+    (W.run_session_action_funnel, W.SESSION_ACTION_FUNNEL_SQL, ()),
+    (W.run_ticket_message_stats, W.TICKET_MESSAGE_STATS_SQL, ()),
 ]
 
 
