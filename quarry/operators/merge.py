@@ -22,12 +22,18 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
                   .unionByName(source.select(*target.columns)))
 
 
+def new_keys(target: DataFrame, source: DataFrame, keys: Sequence[str],
+             order: Sequence[str]) -> DataFrame:
+    """The first source row in ``order`` of each key the target lacks: the rows to append."""
+    keys = list(keys)
+    first = first_per_key(source, keys, order).select(*target.columns)
+    return first.join(target.select(*keys), keys, "left_anti")
+
+
 def insert_ignore(target: DataFrame, source: DataFrame, keys: Sequence[str],
                   order: Sequence[str]) -> DataFrame:
     """Stored rows win; a new key gets its first source row in ``order``."""
-    keys = list(keys)
-    first = first_per_key(source, keys, order).select(*target.columns)
-    return target.unionByName(first.join(target.select(*keys), keys, "left_anti"))
+    return target.unionByName(new_keys(target, source, keys, order))
 
 
 def update_by_key(target: DataFrame, source: DataFrame,

@@ -161,10 +161,12 @@ def with_pair_stats(pairs: DataFrame) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """``df`` over at least as many partitions as the cluster has cores, for CPU-heavy steps."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session exposes neither; leave the layout to Spark
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def _count(length: Column, n: int) -> Column:

@@ -45,14 +45,19 @@ def shared_root(spark: SparkSession) -> str:
     Jobs write their tables and stream checkpoints below it so that every
     executor can read them back after a lost task.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # a Spark Connect session has no local context
+        context = None
+    root = (context.getCheckpointDir() if context else None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
     if not root:
         # No checkpoint folder configured: use one below the catalog's warehouse
         # folder, which a cluster keeps on shared storage as well.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_quarry_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
