@@ -1,76 +1,60 @@
-"""Keeping a keyed table current from a stream, with restarts and replayed micro-batches.
-
-Each micro-batch merges into the table's latest committed state and writes
-the next state as a new version folder named by the batch id; a small
-version log records committed versions. A replayed batch rebuilds its
-version from the state before it, so replays and restarts never lose or
-double a row. Without a transactional table format this rewrites the state
-each batch; with one, the same merge becomes a MERGE INTO.
+"""Keeping a keyed table current from a stream, across restarts and replayed micro-batches.
+
+A streaming aggregation keeps, in Spark's state store, the latest row of
+every key (``max_by`` over the ordering columns). Each micro-batch emits the
+keys it touched with their latest row, and those rows are written as that
+batch's slice of an append-only change log (a replayed batch rewrites its own
+slice with the same rows). An older document never replaces a newer one and
+late rows are applied whenever they arrive. The table is the latest change
+per key; ``compact`` rewrites it as one row per key.
+
+Per micro-batch the work is proportional to the batch, not to the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.dedup import latest_per_key
 
 
-class VersionedTable:
-    """A table stored as ``<root>/v=<batch>`` folders plus a log of committed versions."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_versions")
-        except AnalysisException:
-            return None
+def latest_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Streaming aggregate holding the latest row of each key (greatest ``order``, NULL lowest)."""
+    keys = list(keys)
+    rest = [c for c in stream.columns if c not in keys]
+    latest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
+    return (stream.groupBy(*keys).agg(latest.alias("_row"))
+                  .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
 
-    def read_version(self, version: int | None) -> DataFrame:
-        """The rows of ``version``; no version is the empty table."""
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version:012d}")
+def upsert_stream(stream: DataFrame, changes: str, checkpoint: str, keys: Sequence[str],
+                  order: Sequence[str],
+                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Run the upsert over what the stream holds, logging each batch's changes, then stop."""
+    rows = prepare(stream) if prepare else stream
+    columns = rows.columns
 
-    def read(self) -> DataFrame:
-        """The latest committed state."""
-        return self.read_version(self.latest_version())
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*columns).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version:012d}")
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append") \
-            .parquet(f"{self.root}/_versions")
+    query = (latest_rows(rows, keys, order).writeStream.outputMode("update")
+             .foreachBatch(log_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def merge_latest(state: DataFrame, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence[str]) -> DataFrame:
-    """State and batch rows reduced to the greatest ``order`` per key: an older row never wins."""
-    return latest_per_key(state.unionByName(batch.select(*state.columns)), keys, order)
+def current_table(spark: SparkSession, changes: str, schema: str, keys: Sequence[str],
+                  order: Sequence[str]) -> DataFrame:
+    """The table as of the last committed batch: the latest change of every key."""
+    log = spark.read.schema(schema).option("basePath", changes).parquet(f"{changes}/batch=*")
+    return latest_per_key(log, keys, order)
 
 
-def upsert_stream(stream: DataFrame, table: VersionedTable, keys: Sequence[str],
-                  order: Sequence[str], checkpoint: str,
-                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Apply every micro-batch of ``stream`` as an upsert into ``table`` until the input is drained."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        prev = table.latest_version(before=batch_id)
-        state = table.read_version(prev)
-        table.commit(merge_latest(state, rows, keys, order), batch_id)
-
-    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
-    query.awaitTermination()
+def compact(spark: SparkSession, changes: str, schema: str, keys: Sequence[str],
+            order: Sequence[str], out: str) -> DataFrame:
+    """Write the current table as one row per key to ``out`` and return it."""
+    current_table(spark, changes, schema, keys, order).write.mode("overwrite").parquet(out)
+    return spark.read.schema(schema).parquet(out)
