@@ -201,6 +201,20 @@ def _write_vault_part(df: DataFrame, path: str, key: str, mode: str) -> None:
        .write.mode(mode).partitionBy("load_date").parquet(path))
 
 
+def sales_history(versions: DataFrame) -> DataFrame:
+    """Per load time: sales-metric versions written and the sales, quantity and profit they carry.
+
+    Shows how much each load changed: the first load writes every link, later
+    loads only links whose resent lines changed their totals.
+    """
+    metrics = versions.where(F.col("satellite") == "s_sales_metrics")
+    return metrics.groupBy("load_date_ts").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("sales").cast("decimal(35,4)").alias("sales"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("profit").cast("decimal(35,3)").alias("profit"))
+
+
 def build_vault(rows: DataFrame, out: str, per_load: bool = False) -> dict[str, DataFrame]:
     """Load staged lines into hubs, link and satellites under ``out`` and return them.
 
@@ -328,6 +342,13 @@ LEFT JOIN latest sg ON sg.satellite = 's_geography' AND sg.hash_key = l.hk_geogr
 LEFT JOIN latest sm ON sm.satellite = 's_sales_metrics' AND sm.hash_key = l.link_hash
 """
 
+VAULT_SALES_HISTORY_SQL = """
+SELECT load_date_ts, count(*) AS versions, CAST(sum(sales) AS DECIMAL(35,4)) AS sales,
+       sum(quantity) AS quantity, CAST(sum(profit) AS DECIMAL(35,3)) AS profit
+FROM (""" + LOAD_SATELLITES_SQL + """) s WHERE satellite = 's_sales_metrics'
+GROUP BY load_date_ts
+"""
+
 VAULT_SALES_BY_SEGMENT_REGION_SQL = """
 SELECT segment, region, category, CAST(sum(sales) AS DECIMAL(35,4)) AS sales,
        CAST(sum(profit) AS DECIMAL(35,3)) AS profit, sum(quantity) AS quantity,
@@ -367,3 +388,7 @@ def run_vault_sales_view(spark: SparkSession, src: str) -> DataFrame:
 def run_vault_sales_by_segment_region(spark: SparkSession, src: str) -> DataFrame:
     v = _vault(spark, src, "vault_sales_by_segment_region")
     return sales_by_segment_region(vault_sales_view(v["hubs"], v["link"], v["satellites"]))
+
+
+def run_vault_sales_history(spark: SparkSession, src: str) -> DataFrame:
+    return sales_history(_vault(spark, src, "vault_sales_history")["satellites"])

@@ -14,6 +14,7 @@ CASES = [
     (V.run_satellite_as_of, V.SATELLITE_AS_OF_SQL),
     (V.run_vault_sales_view, V.VAULT_SALES_VIEW_SQL),
     (V.run_vault_sales_by_segment_region, V.VAULT_SALES_BY_SEGMENT_REGION_SQL),
+    (V.run_vault_sales_history, V.VAULT_SALES_HISTORY_SQL),
 ]
 
 
