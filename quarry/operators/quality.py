@@ -94,15 +94,18 @@ def domain_violations(df: DataFrame, column: str | Column, allowed: Sequence[str
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
-    """One row: child rows and distinct values whose non-NULL reference has no parent.
+    """One row: all child rows, and rows and distinct values whose reference has no parent.
 
     The child is first reduced to one row per reference value (combined
     map-side), so a value held by a large share of the child rows never
-    lands in one join task.
+    lands in one join task. A NULL reference is never an orphan.
     """
-    per_value = (child.where(F.col(child_col).isNotNull()).groupBy(child_col)
-                      .agg(F.count(F.lit(1)).alias("_n")))
-    parents = parent.select(F.col(parent_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    lost = per_value.join(parents, F.col(child_col) == F.col("_ref"), "left_anti")
-    return lost.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                    F.count(F.lit(1)).alias("orphan_keys"))
+    per_value = child.groupBy(child_col).agg(F.count(F.lit(1)).alias("_n"))
+    parents = (parent.select(F.col(parent_col).alias("_ref")).where(F.col("_ref").isNotNull())
+                     .distinct().withColumn("_found", F.lit(True)))
+    joined = per_value.join(parents, F.col(child_col) == F.col("_ref"), "left")
+    lost = F.col(child_col).isNotNull() & F.col("_found").isNull()
+    return joined.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
+                      F.coalesce(F.sum(F.when(lost, F.col("_n"))), F.lit(0)).cast("bigint")
+                      .alias("orphan_rows"),
+                      count_if(lost).alias("orphan_keys"))

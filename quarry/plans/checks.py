@@ -81,8 +81,7 @@ def check_foreign_keys(tables: dict[str, DataFrame], relations=FOREIGN_KEYS) ->
     parts = []
     for child, ccol, parent, pcol in relations:
         counts = orphan_counts(tables[child].select(ccol), tables[parent], ccol, pcol)
-        total = tables[child].agg(F.count(F.lit(1)).alias("child_rows"))
-        parts.append(total.crossJoin(counts).select(
+        parts.append(counts.select(
             F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pcol}").alias("parent"),
             "child_rows", "orphan_rows", "orphan_keys"))
     return reduce(DataFrame.unionByName, parts)

@@ -89,12 +89,13 @@ def load_transactions(raw: DataFrame, out: str) -> DataFrame:
     clean, quarantine = split_clean(loaded)
     clean.write.mode("overwrite").parquet(f"{out}/transactions")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
+    rows_read = raw.count()
     kept = loaded.agg(F.count(F.lit(1)).alias("rows_kept"),
                       count_if(F.size("problems") == 0).alias("clean_rows"),
                       count_if(F.size("problems") > 0).alias("quarantined_rows"))
-    report = (read.crossJoin(kept)
-                  .withColumn("repeats_dropped", F.col("rows_read") - F.col("rows_kept")))
+    report = kept.select(F.lit(rows_read).alias("rows_read"), "rows_kept", "clean_rows",
+                         "quarantined_rows",
+                         (F.lit(rows_read) - F.col("rows_kept")).alias("repeats_dropped"))
     report.write.mode("overwrite").parquet(f"{out}/load_report")
     return loaded
 
@@ -170,14 +171,17 @@ def approx_trim_amounts(tx: DataFrame, lo_q: float = 0.05, hi_q: float = 0.95,
     """Transactions whose amount lies strictly between approximate quantiles of all amounts.
 
     The cut points come from one ``percentile_approx`` pass (a mergeable
-    sketch); the single row of cut points is broadcast to the filter.
+    sketch) and the filter compares with them as constants.
     """
     amounts = tx.where(F.col("amount").isNotNull())
-    cuts = amounts.agg(F.percentile_approx("amount", [lo_q, hi_q], accuracy).alias("q"))
-    cuts = cuts.select(F.col("q")[0].cast("decimal(10,2)").alias("lo"),
-                       F.col("q")[1].cast("decimal(10,2)").alias("hi"))
-    return (amounts.select("transaction_id", "amount").crossJoin(F.broadcast(cuts))
-                   .where((F.col("amount") > F.col("lo")) & (F.col("amount") < F.col("hi"))))
+    q = amounts.agg(F.percentile_approx("amount", [lo_q, hi_q], accuracy)).first()[0]
+    if q is None:
+        return amounts.select("transaction_id", "amount", F.col("amount").alias("lo"),
+                              F.col("amount").alias("hi")).limit(0)
+    lo = F.lit(q[0]).cast("decimal(10,2)")
+    hi = F.lit(q[1]).cast("decimal(10,2)")
+    return (amounts.where((F.col("amount") > lo) & (F.col("amount") < hi))
+                   .select("transaction_id", "amount", lo.alias("lo"), hi.alias("hi")))
 
 
 def approx_daily_active_payers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -224,9 +228,9 @@ def assign_sequence(logs: DataFrame, high_water: int) -> DataFrame:
     """Consecutive numbers after ``high_water`` in (log_timestamp, log_id) order."""
     numbered = with_position(logs.select("log_id", "log_timestamp"), ["log_timestamp", "log_id"],
                              "seq")
-    numbered = numbered.withColumn("seq", F.col("seq") + F.lit(high_water))
-    top = numbered.agg(F.coalesce(F.max("seq"), F.lit(high_water)).alias("new_high_water"))
-    return numbered.crossJoin(top).select("log_id", "seq", "new_high_water")
+    top = high_water + numbered.count()
+    return numbered.select("log_id", (F.col("seq") + F.lit(high_water)).alias("seq"),
+                           F.lit(top).cast("bigint").alias("new_high_water"))
 
 
 CURRENCY_TOTALS_SQL = """

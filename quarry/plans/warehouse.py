@@ -396,17 +396,20 @@ def build_warehouse(sessions_docs: DataFrame, tickets_docs: DataFrame, price_doc
                                                  f"{out}/support_efficiency_mart")
     written["product_price_mart"] = persist(product_price_mart(written["price_history"], now),
                                             f"{out}/product_price_mart")
-    user_ids = written["users"].select("user_id")
+    known = written["users"].select("user_id").withColumn("_known", F.lit(True))
     rows = []
     for name, df in written.items():
-        counts = df.agg(F.count(F.lit(1)).alias("row_count"))
         if name in ("sessions", "tickets"):
-            orphans = (df.where(F.col("user_id").isNotNull())
-                         .join(user_ids, "user_id", "left_anti")
-                         .agg(F.count(F.lit(1)).alias("orphan_rows")))
-            counts = counts.crossJoin(orphans)
+            # Rows are counted per user first, so the hot user is one row in the join.
+            per_user = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+            lost = F.col("user_id").isNotNull() & F.col("_known").isNull()
+            counts = per_user.join(known, "user_id", "left").agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+                F.coalesce(F.sum(F.when(lost, F.col("_n"))), F.lit(0)).cast("bigint")
+                .alias("orphan_rows"))
         else:
-            counts = counts.withColumn("orphan_rows", F.lit(0).cast("bigint"))
+            counts = df.agg(F.count(F.lit(1)).alias("row_count"),
+                            F.lit(0).cast("bigint").alias("orphan_rows"))
         rows.append(counts.select(F.lit(name).alias("table_name"), "row_count", "orphan_rows"))
     result = rows[0]
     for r in rows[1:]:
