@@ -29,11 +29,19 @@ def _prepared(stream: DataFrame, lateness: str) -> DataFrame:
     return once.where(F.col("endpoint").isin(PREDICT_ENDPOINTS))
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def duration_seconds(text: str) -> int:
+    """Seconds in a window duration such as '60 seconds' or '5 minutes'."""
+    amount, unit = text.split()
+    return int(amount) * _UNIT_SECONDS[unit.rstrip("s")]
+
+
 def request_rate(stream: DataFrame, size: str = "60 seconds", slide: str = "10 seconds",
                  lateness: str = LATENESS) -> DataFrame:
     """Requests and requests per second by outcome in sliding windows."""
-    seconds = int(size.split()[0]) * {"seconds": 1, "second": 1, "minutes": 60, "minute": 60}[
-        size.split()[1]]
+    seconds = duration_seconds(size)
     outcome = F.when(F.col("status_code") == 200, "ok").otherwise("error")
     counts = (_prepared(stream, lateness)
               .groupBy(F.window("_et", size, slide).alias("w"), outcome.alias("outcome"))
