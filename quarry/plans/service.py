@@ -25,7 +25,8 @@ LATENCY_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.
 MODEL_WEIGHTS = [0.3, 0.5, -0.2, 0.1]
 SLOW_SECONDS = 10
 
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Variant schema of an array whose elements are all JSON numbers.
+_NUMBER_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
 
 
 def one_per_request(requests: DataFrame) -> DataFrame:
@@ -43,31 +44,44 @@ def successful(requests: DataFrame) -> DataFrame:
     return requests.where((F.col("status_code") == 200) & F.col("latency_s").isNotNull())
 
 
-def decode_payload(payload: str | Column = "payload") -> Column:
-    """Struct of decode_status, features (array<double>) and extra_keys for a JSON payload."""
-    text = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(text)
-    obj = F.try_variant_get(v, "$", "map<string,variant>")
-    items = F.try_variant_get(v, "$.features", "array<variant>")
-    numeric = F.forall(items, lambda e: F.schema_of_variant(e).rlike(_NUMBER_TYPES))
+def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """``df`` plus decode_status, features (array<double>) and extra_keys of its JSON payload.
+
+    Each step is its own projection so the parsed value, the feature list and
+    its schema are computed once per row and then reused.
+    """
+    text = F.col(payload)
+    parsed = df.withColumn("_v", F.try_parse_json(text))
+    parsed = parsed.withColumns({
+        "_obj": F.try_variant_get("_v", "$", "map<string,variant>"),
+        "_items": F.try_variant_get("_v", "$.features", "variant")})
+    # One schema for the whole list: numbers of any kind merge into one numeric
+    # element type, anything else (text, booleans, objects) does not. A NULL
+    # element still merges, so the converted list is checked for NULLs too.
+    parsed = parsed.withColumns({
+        "_kind": F.schema_of_variant("_items"),
+        "_numbers": F.try_variant_get("_items", "$", "array<double>")})
+    numbers = F.col("_numbers")
+    kind = F.col("_kind")
+    numeric = ((kind.rlike(_NUMBER_ARRAY) | ((kind == "ARRAY<VOID>") & (F.size(numbers) == 0)))
+               & F.forall(numbers, lambda x: x.isNotNull()))
     status = (F.when(text.isNull(), "null_payload")
-               .when(obj.isNull(), "malformed")
-               .when(items.isNull() | ~numeric, "bad_shape")
+               .when(F.col("_obj").isNull(), "malformed")
+               .when(F.col("_items").isNull() | ~F.coalesce(numeric, F.lit(False)), "bad_shape")
                .otherwise("ok"))
-    features = F.when(status == "ok",
-                      F.transform(items, lambda e: F.variant_get(e, "$", "double")))
-    extra = F.when(obj.isNotNull(),
-                   F.array_sort(F.filter(F.map_keys(obj), lambda k: k != "features")))
-    return F.struct(status.alias("decode_status"), features.alias("features"),
-                    extra.alias("extra_keys"))
+    decoded = parsed.withColumn("decode_status", status)
+    return decoded.withColumns({
+        "features": F.when(F.col("decode_status") == "ok", numbers),
+        "extra_keys": F.when(F.col("_obj").isNotNull(), F.array_sort(
+            F.filter(F.map_keys("_obj"), lambda k: k != "features")))}
+    ).drop("_v", "_obj", "_items", "_kind", "_numbers")
 
 
 def decode_messages(requests: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One row per request with its decode status, features and extra keys."""
     extra = ["payload"] if keep_payload else []
-    return (one_per_request(requests)
-            .select("request_id", *extra, decode_payload().alias("_d"))
-            .select("request_id", "_d.decode_status", "_d.features", "_d.extra_keys", *extra))
+    return (with_decoded(one_per_request(requests).select("request_id", "payload"))
+            .select("request_id", "decode_status", "features", "extra_keys", *extra))
 
 
 def linear_score(features: Column, weights: list[float] = MODEL_WEIGHTS) -> Column:
@@ -82,13 +96,13 @@ def linear_score(features: Column, weights: list[float] = MODEL_WEIGHTS) -> Colu
 
 def score_requests(requests: DataFrame) -> DataFrame:
     """Score prediction requests; empty or undecodable payloads get a status and no score."""
-    decoded = prediction_requests(requests).select(
-        "request_id", "model_ver", decode_payload().alias("_d"))
-    ok = F.col("_d.decode_status") == "ok"
-    has = F.size("_d.features") > 0
+    decoded = with_decoded(prediction_requests(requests).select("request_id", "model_ver",
+                                                                "payload"))
+    ok = F.col("decode_status") == "ok"
+    has = F.size("features") > 0
     status = (F.when(ok & has, "ok").when(ok, "empty_features").otherwise("invalid_payload"))
     return decoded.select("request_id", "model_ver", status.alias("status"),
-                          F.when(ok & has, linear_score(F.col("_d.features"))).alias("score"))
+                          F.when(ok & has, linear_score(F.col("features"))).alias("score"))
 
 
 def request_totals(requests: DataFrame) -> DataFrame:
@@ -142,15 +156,15 @@ def daily_service_report(requests: DataFrame) -> DataFrame:
 def prediction_log(requests: DataFrame, high_water: int = 0, now: dt.datetime | None = None,
                    logged: DataFrame | None = None) -> DataFrame:
     """Log rows for successful scored requests not yet in ``logged``, numbered after ``high_water``."""
-    p = successful(prediction_requests(requests)).select(
-        "request_id", "received_at", "latency_s", "model_ver", decode_payload().alias("_d"))
-    p = p.where((F.col("_d.decode_status") == "ok") & (F.size("_d.features") > 0))
+    p = with_decoded(successful(prediction_requests(requests)).select(
+        "request_id", "received_at", "latency_s", "model_ver", "payload"))
+    p = p.where((F.col("decode_status") == "ok") & (F.size("features") > 0))
     if logged is not None:
         p = p.join(logged.select("request_id"), "request_id", "left_anti")
     moment = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = p.select("request_id", "received_at",
-                    F.struct(F.col("_d.features").alias("features")).alias("input_data"),
-                    linear_score(F.col("_d.features")).alias("prediction"),
+                    F.struct(F.col("features").alias("features")).alias("input_data"),
+                    linear_score(F.col("features")).alias("prediction"),
                     (F.col("latency_s") * 1000).alias("latency_ms"), "model_ver")
     numbered = with_position(rows, ["received_at", "request_id"], "id")
     return numbered.select((F.col("id") + high_water).alias("id"), "request_id", "input_data",

@@ -26,11 +26,15 @@ def test_decode_statuses(spark):
     # Payloads below are made up for the test.
     rows = [(1, '{"features": [1, 2, 3, 4]}'), (2, '{"features": [1]}'), (3, '{"features": []}'),
             (4, '{"values": [1]}'), (5, '{"features": [1, "2"]}'), (6, '{"features": [1,'),
-            (7, None), (8, '{"features": [1], "extra": true}')]
+            (7, None), (8, '{"features": [1], "extra": true}'), (9, '{"features": [null]}'),
+            (10, '{"features": [1, null]}'), (11, '{"features": [1, true]}'),
+            (12, '{"features": [1, 2.5, 3e2]}'), (13, '{"features": {"a": 1}}')]
     df = spark.createDataFrame(rows, "request_id bigint, payload string")
     out = {r.request_id: r for r in S.decode_messages(df).collect()}
-    assert [out[i].decode_status for i in range(1, 9)] == [
-        "ok", "ok", "ok", "bad_shape", "bad_shape", "malformed", "null_payload", "ok"]
+    assert [out[i].decode_status for i in range(1, 14)] == [
+        "ok", "ok", "ok", "bad_shape", "bad_shape", "malformed", "null_payload", "ok",
+        "bad_shape", "bad_shape", "bad_shape", "ok", "bad_shape"]
+    assert out[12].features == [1.0, 2.5, 300.0] and out[3].features == []
     assert out[8].extra_keys == ["extra"] and out[1].features == [1.0, 2.0, 3.0, 4.0]
     scored = df.withColumn("endpoint", F.lit("/predict")).withColumn("model_ver", F.lit("v1"))
     score = {r.request_id: r for r in S.score_requests(scored).collect()}
