@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import count_if, norm_lower, norm_upper
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.quality import split_clean, with_problems
+from quarry.operators.quantiles import trim_quantiles
 from quarry.operators.sequence import with_position
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
@@ -173,15 +174,10 @@ def approx_trim_amounts(tx: DataFrame, lo_q: float = 0.05, hi_q: float = 0.95,
     The cut points come from one ``percentile_approx`` pass (a mergeable
     sketch) and the filter compares with them as constants.
     """
-    amounts = tx.where(F.col("amount").isNotNull())
-    q = amounts.agg(F.percentile_approx("amount", [lo_q, hi_q], accuracy)).first()[0]
-    if q is None:
-        return amounts.select("transaction_id", "amount", F.col("amount").alias("lo"),
-                              F.col("amount").alias("hi")).limit(0)
-    lo = F.lit(q[0]).cast("decimal(10,2)")
-    hi = F.lit(q[1]).cast("decimal(10,2)")
-    return (amounts.where((F.col("amount") > lo) & (F.col("amount") < hi))
-                   .select("transaction_id", "amount", lo.alias("lo"), hi.alias("hi")))
+    amounts = tx.where(F.col("amount").isNotNull()).select("transaction_id", "amount")
+    kept, lo, hi = trim_quantiles(amounts, "amount", lo_q, hi_q, approx=True, accuracy=accuracy)
+    return kept.select("transaction_id", "amount", lo.cast("decimal(10,2)").alias("lo"),
+                       hi.cast("decimal(10,2)").alias("hi"))
 
 
 def approx_daily_active_payers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -60,3 +60,14 @@ def test_positions_are_a_permutation(spark, values, parts):
     assert sorted(r.position for r in out) == list(range(1, len(values) + 1))
     ordered = [r.id for r in sorted(out, key=lambda r: r.position)]
     assert ordered == [i for i, _ in sorted(enumerate(values), key=lambda p: (p[1], p[0]))]
+
+
+@SLOW
+@given(st.lists(st.floats(-100, 100, allow_nan=False), min_size=1, max_size=40),
+       st.sampled_from([0.0, 0.05, 0.5, 0.95, 1.0]))
+def test_exact_quantiles_match_numpy(spark, xs, q):
+    import numpy as np
+    from quarry.operators.quantiles import exact_quantiles
+    df = spark.createDataFrame([(x,) for x in xs] + [(None,)], "x double")
+    got = exact_quantiles(df, "x", [q])[0]
+    assert abs(got - float(np.quantile(np.array(xs), q))) <= 1e-9 * max(1.0, abs(got))
