@@ -75,6 +75,16 @@ def read_files(spark: SparkSession, path: str, fmt: str,
     raise ValueError(f"unknown input format {fmt!r}")
 
 
+def read_documents(spark: SparkSession, path: str, schema: StructType | str,
+                   fmt: str = "json") -> DataFrame:
+    """Scan an exported document collection with its declared nested schema.
+
+    Exports are JSON lines (or Parquet); binding the schema keeps nested
+    structs and arrays typed instead of inferring them from a sample.
+    """
+    return read_files(spark, path, fmt, schema)
+
+
 def text_lines(df: DataFrame, sep: str = "\t", null_token: str = NULL_TOKEN) -> DataFrame:
     """One text line per row: columns as text joined by ``sep``, NULL as ``null_token``."""
     cols = [F.coalesce(F.col(c).cast("string"), F.lit(null_token)) for c in df.columns]
