@@ -163,6 +163,22 @@ def bill_number_parts(bills: DataFrame) -> DataFrame:
         part(3).try_cast("bigint").alias("invoice_number"), part(4).alias("company_letter"))
 
 
+def register_total_products_function(spark: SparkSession, bills: DataFrame,
+                                    view: str = "bills_of_lading") -> None:
+    """Expose ``total_products()`` as a SQL table function over ``bills`` for SQL users.
+
+    ``SELECT * FROM total_products()`` returns the same rows as
+    ``total_products(bills)``; Catalyst inlines the function body like a view.
+    """
+    bills.createOrReplaceTempView(view)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION total_products()
+        RETURNS TABLE (production STRING, total_places INT, total_products DOUBLE)
+        RETURN SELECT production, CAST(sum(places) AS INT),
+                      CAST(sum(package_kg * places) AS DOUBLE)
+               FROM {view} GROUP BY production""")
+
+
 _NET = "package_kg * places"
 _AMT = "CASE WHEN price IS NOT NULL THEN package_kg * places * price END"
 

@@ -40,3 +40,10 @@ def test_route_is_order_independent(spark):
     a = sorted(T.route_by_operation(bills).collect())
     b = sorted(T.route_by_operation(bills.unionByName(bills).orderBy("bill_id", ascending=False)).collect())
     assert a == b
+
+
+def test_total_products_sql_function(spark):
+    bills = spark.read.parquet(f"{data_dir('odd')}/bills_of_lading.parquet")
+    T.register_total_products_function(spark, bills)
+    via_sql = sorted(spark.sql("SELECT * FROM total_products()").collect())
+    assert via_sql == sorted(T.total_products(bills).collect())
