@@ -109,3 +109,17 @@ def orphan_counts(child: DataFrame, parent: DataFrame, child_col: str, parent_co
                       F.coalesce(F.sum(F.when(lost, F.col("_n"))), F.lit(0)).cast("bigint")
                       .alias("orphan_rows"),
                       count_if(lost).alias("orphan_keys"))
+
+
+def bad_urls(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose non-NULL ``column`` is not an absolute http(s) URL with a host."""
+    c = F.col(column)
+    scheme = F.lower(F.try_parse_url(c, F.lit("PROTOCOL")))
+    host = F.try_parse_url(c, F.lit("HOST"))
+    ok = scheme.isin("http", "https") & host.isNotNull() & (F.length(host) > 0)
+    return df.where(c.isNotNull() & ~F.coalesce(ok, F.lit(False)))
+
+
+def empty_lists(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose list ``column`` is NULL or empty."""
+    return df.where(F.coalesce(F.size(column), F.lit(0)) <= 0)

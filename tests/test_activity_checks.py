@@ -28,3 +28,13 @@ def test_rules_null_passes(spark):
                                "row_id bigint, sales double, quantity int, discount double")
     out = {r.row_id: r.failed_rules for r in Q.check_rules(df).collect()}
     assert out == {2: ["sales_non_negative", "quantity_positive", "discount_range"]}
+
+
+def test_url_and_list_domains(spark):
+    from quarry.operators.quality import bad_urls, empty_lists
+    # URLs below are made up for the test.
+    df = spark.createDataFrame([(1, "https://a.example/x", [1.0]), (2, "ftp://a.example", []),
+                                (3, "not a url", None), (4, None, [2.0]), (5, "http:///path", [3.0])],
+                               "id int, url string, f array<double>")
+    assert sorted(r.id for r in bad_urls(df, "url").collect()) == [2, 3, 5]
+    assert sorted(r.id for r in empty_lists(df, "f").collect()) == [2, 3]
