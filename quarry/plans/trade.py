@@ -8,6 +8,7 @@ reduced to one row per bill number before they meet the bills.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +48,31 @@ def route_by_operation(bills: DataFrame) -> DataFrame:
                  .where(F.col("holder").isNotNull()).distinct())
 
 
+def route_stream(bills: DataFrame, holders: str, checkpoint: str) -> None:
+    """Route newly arriving bills to the holders, each triple once, then stop.
+
+    Each micro-batch writes the triples no earlier batch holds to its own
+    ``batch=<id>`` slice, so a replayed batch rewrites the same slice and
+    never adds a triple twice.
+    """
+    spark = bills.sparkSession
+    cols = ["holder", "conosament", "production", "package_kg"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = route_by_operation(batch)
+        try:
+            held = (spark.read.option("basePath", holders).parquet(f"{holders}/batch=*")
+                         .where(F.col("batch") != batch_id).select(*cols))
+            new = new.join(held, cols, "left_anti")
+        except AnalysisException:  # nothing routed yet
+            pass
+        new.write.mode("overwrite").parquet(f"{holders}/batch={batch_id}")
+
+    query = (bills.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def holder_conflicts(routed: DataFrame) -> DataFrame:
     """Bill numbers that sit in one holder with more than one product or package."""
     return (routed.groupBy("holder", "conosament").agg(F.count(F.lit(1)).alias("triples"))

@@ -47,3 +47,15 @@ def test_total_products_sql_function(spark):
     T.register_total_products_function(spark, bills)
     via_sql = sorted(spark.sql("SELECT * FROM total_products()").collect())
     assert via_sql == sorted(T.total_products(bills).collect())
+
+
+def test_route_stream_adds_each_triple_once(spark, scratch_dir):
+    from quarry.sources.tables import SCHEMAS
+    bills = spark.read.parquet(f"{data_dir('sf0.001')}/bills_of_lading.parquet")
+    bills.write.parquet(f"{scratch_dir}/in/1")
+    bills.limit(50).write.parquet(f"{scratch_dir}/in/2")
+    stream = (spark.readStream.schema(SCHEMAS["bills_of_lading"]).option("maxFilesPerTrigger", 1)
+                   .parquet(f"{scratch_dir}/in/*"))
+    T.route_stream(stream, f"{scratch_dir}/holders", f"{scratch_dir}/ck")
+    held = spark.read.parquet(f"{scratch_dir}/holders").drop("batch")
+    assert sorted(held.collect()) == sorted(T.route_by_operation(bills).collect())
