@@ -53,3 +53,17 @@ def test_short_ids_retry_on_collision(spark):
     taken = first.where("page_id = 1").select("short_id")
     again = TX.assign_short_ids(pages.where("page_id = 1"), taken).first()
     assert again.attempts == 2 and again.short_id != taken.first().short_id
+
+
+def test_own_range_histogram_matches_numpy(spark):
+    import numpy as np
+    rows = [(i, [float(v), 1.0], i % 2) for i, v in enumerate([0, 1, 2, 2, 3, 9, 10, 10, 4, 7])]
+    df = spark.createDataFrame(rows, "vec_id bigint, features array<double>, label int")
+    out = FE.feature_histograms_own_range(df, bins=5).collect()
+    for label in (0, 1):
+        xs = [r[1][0] for r in rows if r[2] == label]
+        expected, _ = np.histogram(xs, bins=5, range=(min(xs), max(xs)))
+        got = [r["count"] for r in sorted(out, key=lambda r: r.bin) if r.feature == 0 and r.label == label]
+        assert got == list(expected)
+        flat = [r["count"] for r in out if r.feature == 1 and r.label == label]
+        assert sorted(flat, reverse=True)[0] == len(xs)
