@@ -75,21 +75,28 @@ def payment_status_summary(orders: DataFrame) -> DataFrame:
         F.avg("total_amount").cast("double").alias("avg_amount"))
 
 
-def order_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Global totals of orders left-joined to items, unmatched orders filled with '' and 0.
-
-    Equal to aggregating the joined rows, but computed from per-order item
-    aggregates: an order with k items weighs k, one without items weighs 1.
+def order_item_totals(orders: DataFrame, items: DataFrame,
+                      fill_unmatched: bool = True) -> DataFrame:
+    """Global totals of orders left-joined to items.
+
+    By default an order without items counts as one row with product name ''
+    and price 0 (as a database that fills unmatched join columns does); with
+    ``fill_unmatched=False`` those columns are NULL and are not counted or
+    averaged. Equal to aggregating the joined rows, but computed from
+    per-order item aggregates: an order with k items weighs k, one without
+    items weighs 1.
     """
     per = orders.select("order_id", "total_amount").join(items_per_order(items), "order_id", "left")
     matched = F.col("n_items").isNotNull()
     weight = F.when(matched, F.col("n_items")).otherwise(F.lit(1))
+    filler = 1 if fill_unmatched else 0
     return per.agg(
-        F.sum(F.when(matched, F.col("n_named")).otherwise(F.lit(1))).cast("bigint")
+        F.sum(F.when(matched, F.col("n_named")).otherwise(F.lit(filler))).cast("bigint")
         .alias("count_product"),
         F.sum(F.col("total_amount") * weight).cast("decimal(20,2)").alias("sum_amount"),
-        (F.sum(F.when(matched, F.col("price_sum")).otherwise(F.lit(0))).cast("double")
-         / F.sum(F.when(matched, F.col("n_priced")).otherwise(F.lit(1)))).alias("avg_price"))
+        F.try_divide(F.sum(F.when(matched, F.col("price_sum")).otherwise(F.lit(0))).cast("double"),
+                     F.sum(F.when(matched, F.col("n_priced")).otherwise(F.lit(filler))))
+        .alias("avg_price"))
 
 
 def daily_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -39,3 +39,16 @@ def test_delete_twice_changes_nothing(spark, scratch_dir):
     twice = C.apply_deletes(once, doomed, "order_id", f"{scratch_dir}/b")
     assert once.count() == orders.count() - 5 == twice.count()
     assert spark.read.parquet(f"{scratch_dir}/a/not_found").count() == 1
+
+
+def test_order_item_totals_without_filling(spark):
+    import decimal
+    d = decimal.Decimal
+    orders = spark.createDataFrame([(1, d("10.00")), (2, d("5.00"))], "order_id bigint, total_amount decimal(10,2)")
+    items = spark.createDataFrame([(1, 1, "a", d("4.00"), 1), (2, 1, None, d("2.00"), 1)],
+                                  "item_id bigint, order_id bigint, product_name string, "
+                                  "product_price decimal(10,2), quantity int")
+    filled = C.order_item_totals(orders, items).first()
+    plain = C.order_item_totals(orders, items, fill_unmatched=False).first()
+    assert (filled.count_product, float(filled.sum_amount), filled.avg_price) == (2, 25.0, 2.0)
+    assert (plain.count_product, float(plain.sum_amount), plain.avg_price) == (1, 25.0, 3.0)
