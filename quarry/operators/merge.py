@@ -47,17 +47,24 @@ def update_by_key(target: DataFrame, source: DataFrame,
 
 def incremental_load(target: DataFrame, source: DataFrame, run_date, days: int = 3,
                      key: str = "id", ts: str = "updated_at",
-                     order: Sequence[str] = ("updated_at",)) -> tuple[DataFrame, DataFrame]:
+                     order: Sequence[str] = ("updated_at",),
+                     only_newer: bool = False) -> tuple[DataFrame, DataFrame]:
     """Upsert source rows changed since ``run_date - days`` (no upper bound) by ``key``.
 
     Within the window the greatest ``order`` wins per key. Every target row
     of a changed key is replaced by that one row; window keys missing from
     the target are inserted. Returns (next state, one-row report of inserted
-    and updated keys).
+    and updated keys). With ``only_newer`` a window row replaces the target's
+    rows only when it is newer (greater ``ts``) than every one of them.
     """
     start = F.lit(run_date).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
     window = source.where(F.col(ts) >= start)
     latest = latest_per_key(window.select(*target.columns), [key], list(order))
+    if only_newer:
+        stored = target.groupBy(key).agg(F.max(ts).alias("_stored"))
+        latest = (latest.join(stored, key, "left")
+                        .where(F.col("_stored").isNull() | (F.col(ts) > F.col("_stored")))
+                        .drop("_stored"))
     known = target.select(key).distinct().withColumn("_known", F.lit(True))
     report = (latest.select(key).join(known, key, "left")
                     .agg(F.count(F.when(F.col("_known").isNull(), 1)).alias("inserted"),

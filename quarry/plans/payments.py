@@ -125,15 +125,20 @@ def daily_transactions(tx: DataFrame) -> DataFrame:
                   F.avg("amount").cast("double").alias("avg_amount")))
 
 
-def transaction_log_summary(tx: DataFrame, logs: DataFrame) -> DataFrame:
+def transaction_log_summary(tx: DataFrame, logs: DataFrame,
+                            most_frequent: bool = False) -> DataFrame:
     """Per transaction: number of logs and the greatest category (code-point order).
 
-    Logs are aggregated per transaction first, so the join is one-to-one.
+    With ``most_frequent`` the category is the most frequent one instead
+    (ties to the smallest, so the answer is repeatable). Logs are aggregated
+    per transaction first, so the join is one-to-one.
     """
+    category = (F.mode("category", deterministic=True) if most_frequent
+                else F.max("category"))
     per_tx = (logs.where(F.col("transaction_id").isNotNull())
                   .groupBy("transaction_id")
                   .agg(F.count("log_id").alias("total_log_count"),
-                       F.max("category").alias("frequent_category")))
+                       category.alias("frequent_category")))
     return (tx.select("transaction_id").join(per_tx, "transaction_id", "left")
               .select("transaction_id",
                       F.coalesce("total_log_count", F.lit(0)).alias("total_log_count"),

@@ -47,3 +47,12 @@ def test_incremental_load_window_and_repeat(spark):
     assert report.first().asDict() == {"inserted": 1, "updated": 1}
     again, _ = merge.incremental_load(nxt, s, run, 3, order=["updated_at", "value", "name"])
     assert sorted(again.collect()) == sorted(nxt.collect())
+
+
+def test_incremental_only_newer(spark):
+    new, old = dt.datetime(2024, 1, 29), dt.datetime(2024, 1, 28)
+    t = _rows(spark, [(1, "stored", 1.0, new)])
+    s = _rows(spark, [(1, "older", 2.0, old), (2, "fresh", 3.0, old)])
+    nxt, report = merge.incremental_load(t, s, "2024-01-30 00:00:00", 3, only_newer=True)
+    assert sorted((r.id, r.name) for r in nxt.collect()) == [(1, "stored"), (2, "fresh")]
+    assert report.first().asDict() == {"inserted": 1, "updated": 0}

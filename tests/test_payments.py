@@ -72,3 +72,11 @@ def test_dedup_prefers_latest_then_greater_amount(spark):
     assert out[1].amount == decimal.Decimal("7.00") and out[1].currency == "USD"
     assert out[1].problems == []
     assert out[2].problems == ["null_user", "null_date", "bad_fraud_flag"]
+
+
+def test_log_summary_most_frequent_option(spark):
+    tx = spark.createDataFrame([(1,)], "transaction_id bigint")
+    logs = spark.createDataFrame([(1, 1, "b"), (2, 1, "a"), (3, 1, "a"), (4, 1, "c")],
+                                 "log_id bigint, transaction_id bigint, category string")
+    assert P.transaction_log_summary(tx, logs).first().frequent_category == "c"
+    assert P.transaction_log_summary(tx, logs, most_frequent=True).first().frequent_category == "a"
