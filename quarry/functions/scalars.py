@@ -65,6 +65,18 @@ def json_object(fields: Mapping[str, str | Column] | Sequence[str]) -> Column:
                                         "ignoreNullFields": "false"})
 
 
+def nested_json(c: str | Column) -> Column:
+    """JSON text of a nested value (list or struct), timestamps with microseconds, NULLs kept."""
+    return F.to_json(col(c), {"timestampNTZFormat": ISO_MICROS, "timestampFormat": ISO_MICROS,
+                              "ignoreNullFields": "false"})
+
+
+def documents_as_json(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The table with the given nested columns stored as JSON text, for stores without
+    nested types; NULL stays NULL and an empty list stays ``[]``."""
+    return df.withColumns({c: nested_json(c) for c in columns})
+
+
 def iso_nested_times(array: str | Column, field: str) -> Column:
     """The array with ``field`` of every element rewritten as ISO text with microseconds."""
     return F.transform(col(array), lambda e: e.withField(

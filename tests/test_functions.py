@@ -43,3 +43,12 @@ def test_lookup_and_filter(spark):
     out = {r.k: (r.found, r.v) for r in lookup_keys(keys, table, "k").collect()}
     assert out == {1: (True, "a"), 5: (False, None)}
     assert filter_values(table, "v", ["b"]).count() == 0 and filter_values(table, "v").count() == 1
+
+
+def test_documents_as_json(spark):
+    df = spark.createDataFrame([(["/a"], (dt.datetime(2024, 1, 1, 0, 0, 0, 5), "x")), (None, None)],
+                               "pages array<string>, dev struct<ts:timestamp_ntz,type:string>")
+    rows = S.documents_as_json(df, ["pages", "dev"]).collect()
+    assert json.loads(rows[0].pages) == ["/a"]
+    assert json.loads(rows[0].dev) == {"ts": "2024-01-01T00:00:00.000005", "type": "x"}
+    assert rows[1].pages is None and rows[1].dev is None
