@@ -194,16 +194,20 @@ def approx_daily_active_payers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
                     F.count(F.lit(1)).alias("transactions")))
 
 
-def profile_table(df: DataFrame) -> DataFrame:
+def profile_table(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per column: type, position, row count, NULL count and distinct non-NULL values.
 
-    All counts come from one aggregation over the table.
+    All counts come from one aggregation over the table. Exact distinct counts
+    make Spark expand the rows once per column before the shuffle; with
+    ``exact=False`` they are HyperLogLog estimates merged map-side instead.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         aggs.append(count_if(F.col(f.name).isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"_d{i}"))
+        distinct = (F.count_distinct(F.col(f.name)) if exact
+                    else F.approx_count_distinct(F.col(f.name), rsd))
+        aggs.append(distinct.alias(f"_d{i}"))
     stats = df.agg(*aggs)
     parts = ", ".join(f"'{f.name}', '{f.dataType.simpleString()}', {i + 1}, _n{i}, _d{i}"
                       for i, f in enumerate(fields))

@@ -80,3 +80,12 @@ def test_log_summary_most_frequent_option(spark):
                                  "log_id bigint, transaction_id bigint, category string")
     assert P.transaction_log_summary(tx, logs).first().frequent_category == "c"
     assert P.transaction_log_summary(tx, logs, most_frequent=True).first().frequent_category == "a"
+
+
+def test_profile_estimates_close_to_exact(spark):
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/card_transactions.parquet")
+    exact = {r.column_name: r for r in P.profile_table(raw).collect()}
+    approx = {r.column_name: r for r in P.profile_table(raw, exact=False).collect()}
+    for name, r in exact.items():
+        assert approx[name].null_count == r.null_count
+        assert abs(approx[name].distinct_count - r.distinct_count) <= 0.05 * r.distinct_count + 1
