@@ -50,34 +50,44 @@ def build_vocabulary(texts: DataFrame, text_col: str = "text") -> DataFrame:
     return numbered.select("token", (F.col("_p") + FIRST_ID - 1).cast("int").alias("token_id"))
 
 
-def _encode(df: DataFrame, key: str, col: str, vocab: DataFrame, length: int) -> DataFrame:
-    """Per key: [START] + ids of the first length-2 tokens + [END], padded to ``length``."""
-    body = length - 2
-    # Common tokens would make a shuffle join on token skewed; the vocabulary
-    # is shipped whole when its size allows.
-    exploded = (df.select(key, F.posexplode(F.slice(tokens(col), 1, body)).alias("pos", "token"))
-                  .join(broadcast_if_small(vocab), "token", "left")
-                  .select(key, "pos", F.coalesce("token_id", F.lit(UNK)).alias("token_id")))
-    ids = (exploded.groupBy(key)
-                   .agg(F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("_s"))
-                   .select(key, F.transform("_s", lambda s: s["token_id"]).alias("_ids")))
-    return (df.select(key).join(ids, key, "left")
-              .select(key, F.coalesce("_ids", F.array().cast("array<int>")).alias("_ids"))
-              .select(key, F.concat(F.array(F.lit(START)), "_ids", F.array(F.lit(END)),
-                                    F.array_repeat(F.lit(PAD), body - F.size("_ids")))
-                      .alias(f"{col}_ids")))
+def _padded(ids: Column, length: int) -> Column:
+    """[START] + ids + [END], then PAD up to ``length`` (ids hold at most length-2 entries)."""
+    ids = F.coalesce(ids, F.array().cast("array<int>"))
+    return F.concat(F.array(F.lit(START)), ids, F.array(F.lit(END)),
+                    F.array_repeat(F.lit(PAD), length - 2 - F.size(ids)))
 
 
 def encode_text_pairs(pairs: DataFrame, vocab: DataFrame, max_in: int = 224, max_out: int = 80,
                       key: str = "doc_id") -> DataFrame:
-    """Fixed-length input ids with attention mask from ``text`` and label ids from ``summary``."""
-    src = _encode(pairs, key, "text", vocab, max_in)
-    tgt = _encode(pairs, key, "summary", vocab, max_out)
-    return (src.join(tgt, key)
-               .select(key, F.col("text_ids").cast("array<int>").alias("input_ids"),
-                       F.transform("text_ids", lambda t: F.when(t != PAD, 1).otherwise(0))
-                       .cast("array<int>").alias("attention_mask"),
-                       F.col("summary_ids").cast("array<int>").alias("labels")))
+    """Fixed-length input ids with attention mask from ``text`` and label ids from ``summary``.
+
+    Text and summary tokens go through one explode, one vocabulary join and
+    one grouping per pair; each side keeps only the tokens that fit.
+    """
+    sides = F.concat(
+        F.transform(F.slice(tokens("text"), 1, max_in - 2),
+                    lambda t, i: F.struct(F.lit(0).alias("side"), i.alias("pos"),
+                                          t.alias("token"))),
+        F.transform(F.slice(tokens("summary"), 1, max_out - 2),
+                    lambda t, i: F.struct(F.lit(1).alias("side"), i.alias("pos"),
+                                          t.alias("token"))))
+    # Common tokens would make a shuffle join on token skewed; the vocabulary
+    # is shipped whole when its size allows.
+    ids = (pairs.select(key, F.explode(sides).alias("t")).select(key, "t.*")
+                .join(broadcast_if_small(vocab), "token", "left")
+                .groupBy(key)
+                .agg(F.array_sort(F.collect_list(F.struct(
+                    "side", "pos", F.coalesce("token_id", F.lit(UNK)).alias("id")))).alias("_s")))
+    def side_ids(side):
+        return F.transform(F.filter("_s", lambda s: s["side"] == side), lambda s: s["id"])
+
+    encoded = pairs.select(key).join(ids, key, "left")
+    text_ids = _padded(side_ids(0), max_in)
+    return encoded.select(
+        key, text_ids.cast("array<int>").alias("input_ids"),
+        F.transform(text_ids, lambda t: F.when(t != PAD, 1).otherwise(0)).cast("array<int>")
+        .alias("attention_mask"),
+        _padded(side_ids(1), max_out).cast("array<int>").alias("labels"))
 
 
 def training_batches(encoded: DataFrame, size: int = 8, seed: int = 7,
