@@ -81,13 +81,11 @@ def encode_text_pairs(pairs: DataFrame, vocab: DataFrame, max_in: int = 224, max
     def side_ids(side):
         return F.transform(F.filter("_s", lambda s: s["side"] == side), lambda s: s["id"])
 
-    encoded = pairs.select(key).join(ids, key, "left")
-    text_ids = _padded(side_ids(0), max_in)
-    return encoded.select(
-        key, text_ids.cast("array<int>").alias("input_ids"),
-        F.transform(text_ids, lambda t: F.when(t != PAD, 1).otherwise(0)).cast("array<int>")
-        .alias("attention_mask"),
+    encoded = pairs.select(key).join(ids, key, "left").select(
+        key, _padded(side_ids(0), max_in).cast("array<int>").alias("input_ids"),
         _padded(side_ids(1), max_out).cast("array<int>").alias("labels"))
+    mask = F.transform("input_ids", lambda t: F.when(t != PAD, 1).otherwise(0)).cast("array<int>")
+    return encoded.select(key, "input_ids", mask.alias("attention_mask"), "labels")
 
 
 def training_batches(encoded: DataFrame, size: int = 8, seed: int = 7,
