@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import norm_upper
+from quarry.functions.columns import count_if, norm_upper
 from quarry.operators.joins import broadcast_if_small
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
@@ -215,6 +215,25 @@ def sales_history(versions: DataFrame) -> DataFrame:
         F.sum("profit").cast("decimal(35,3)").alias("profit"))
 
 
+def link_churn(hubs: DataFrame, link: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per load time and customer segment: links first seen, and known links whose metrics changed.
+
+    Metric versions are matched to their link on the link hash (one row per
+    link and load), so the count never multiplies rows.
+    """
+    segments = (hubs.where(F.col("hub") == "segment")
+                    .select(F.col("hash_key").alias("hk_segment"), F.col("business_key")
+                            .alias("segment")))
+    links = link.select("link_hash", "hk_segment", F.col("load_date_ts").alias("_first"))
+    links = links.join(broadcast_if_small(segments), "hk_segment", "left")
+    metrics = (versions.where(F.col("satellite") == "s_sales_metrics")
+                       .select(F.col("hash_key").alias("link_hash"), "load_date_ts"))
+    events = metrics.join(links, "link_hash")
+    return (events.groupBy("load_date_ts", "segment")
+                  .agg(count_if(F.col("load_date_ts") == F.col("_first")).alias("new_links"),
+                       count_if(F.col("load_date_ts") > F.col("_first")).alias("changed_links")))
+
+
 def build_vault(rows: DataFrame, out: str, per_load: bool = False) -> dict[str, DataFrame]:
     """Load staged lines into hubs, link and satellites under ``out`` and return them.
 
@@ -349,6 +368,19 @@ FROM (""" + LOAD_SATELLITES_SQL + """) s WHERE satellite = 's_sales_metrics'
 GROUP BY load_date_ts
 """
 
+VAULT_LINK_CHURN_SQL = """
+WITH sat AS (""" + LOAD_SATELLITES_SQL + """),
+link AS (""" + LOAD_SALES_LINK_SQL + """),
+hubs AS (""" + LOAD_HUBS_SQL + """)
+SELECT s.load_date_ts, h.business_key AS segment,
+       count_if(s.load_date_ts = l.load_date_ts) AS new_links,
+       count_if(s.load_date_ts > l.load_date_ts) AS changed_links
+FROM sat s JOIN link l ON l.link_hash = s.hash_key
+LEFT JOIN hubs h ON h.hub = 'segment' AND h.hash_key = l.hk_segment
+WHERE s.satellite = 's_sales_metrics'
+GROUP BY 1, 2
+"""
+
 VAULT_SALES_BY_SEGMENT_REGION_SQL = """
 SELECT segment, region, category, CAST(sum(sales) AS DECIMAL(35,4)) AS sales,
        CAST(sum(profit) AS DECIMAL(35,3)) AS profit, sum(quantity) AS quantity,
@@ -392,3 +424,8 @@ def run_vault_sales_by_segment_region(spark: SparkSession, src: str) -> DataFram
 
 def run_vault_sales_history(spark: SparkSession, src: str) -> DataFrame:
     return sales_history(_vault(spark, src, "vault_sales_history")["satellites"])
+
+
+def run_vault_link_churn(spark: SparkSession, src: str) -> DataFrame:
+    v = _vault(spark, src, "vault_link_churn")
+    return link_churn(v["hubs"], v["link"], v["satellites"])
