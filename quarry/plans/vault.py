@@ -234,6 +234,22 @@ def link_churn(hubs: DataFrame, link: DataFrame, versions: DataFrame) -> DataFra
                        count_if(F.col("load_date_ts") > F.col("_first")).alias("changed_links")))
 
 
+def shipping_changes(versions: DataFrame) -> DataFrame:
+    """Per load time: orders whose ship mode changed, by previous and new mode.
+
+    The previous mode is the order's version just before, found with a window
+    per order key (a handful of versions each).
+    """
+    ship = versions.where(F.col("satellite") == "s_order_shipping")
+    w = Window.partitionBy("hash_key").orderBy("load_date_ts")
+    steps = ship.select("load_date_ts", F.lag("ship_mode").over(w).alias("from_mode"),
+                        F.col("ship_mode").alias("to_mode"),
+                        F.lag("load_date_ts").over(w).alias("_prev"))
+    return (steps.where(F.col("_prev").isNotNull())
+                 .groupBy("load_date_ts", "from_mode", "to_mode")
+                 .agg(F.count(F.lit(1)).alias("orders")))
+
+
 def build_vault(rows: DataFrame, out: str, per_load: bool = False) -> dict[str, DataFrame]:
     """Load staged lines into hubs, link and satellites under ``out`` and return them.
 
@@ -381,6 +397,15 @@ WHERE s.satellite = 's_sales_metrics'
 GROUP BY 1, 2
 """
 
+ORDER_SHIPPING_CHANGES_SQL = """
+WITH s AS (SELECT * FROM (""" + LOAD_SATELLITES_SQL + """) x WHERE satellite = 's_order_shipping'),
+v AS (SELECT load_date_ts, lag(ship_mode) OVER w AS from_mode, ship_mode AS to_mode,
+             lag(load_date_ts) OVER w AS prev
+      FROM s WINDOW w AS (PARTITION BY hash_key ORDER BY load_date_ts))
+SELECT load_date_ts, from_mode, to_mode, count(*) AS orders FROM v WHERE prev IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 VAULT_SALES_BY_SEGMENT_REGION_SQL = """
 SELECT segment, region, category, CAST(sum(sales) AS DECIMAL(35,4)) AS sales,
        CAST(sum(profit) AS DECIMAL(35,3)) AS profit, sum(quantity) AS quantity,
@@ -429,3 +454,7 @@ def run_vault_sales_history(spark: SparkSession, src: str) -> DataFrame:
 def run_vault_link_churn(spark: SparkSession, src: str) -> DataFrame:
     v = _vault(spark, src, "vault_link_churn")
     return link_churn(v["hubs"], v["link"], v["satellites"])
+
+
+def run_order_shipping_changes(spark: SparkSession, src: str) -> DataFrame:
+    return shipping_changes(_vault(spark, src, "order_shipping_changes")["satellites"])

@@ -16,6 +16,7 @@ CASES = [
     (V.run_vault_sales_by_segment_region, V.VAULT_SALES_BY_SEGMENT_REGION_SQL),
     (V.run_vault_sales_history, V.VAULT_SALES_HISTORY_SQL),
     (V.run_vault_link_churn, V.VAULT_LINK_CHURN_SQL),
+    (V.run_order_shipping_changes, V.ORDER_SHIPPING_CHANGES_SQL),
 ]
 
 
