@@ -193,7 +193,8 @@ def _ranked(df: DataFrame, order: list, limit: int | None = None) -> DataFrame:
     """Rows in ``order`` with a 1-based ``rank_no``; with ``limit``, only the first rows.
 
     The limit runs first as a distributed top-k, so the numbering window only
-    sees ``limit`` rows.
+    sees ``limit`` rows. Without a limit it is used on marts with one row per
+    category (issue types, currencies), never on fact rows.
     """
     if limit is not None:
         df = df.orderBy(*order).limit(limit)
