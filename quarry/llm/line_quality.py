@@ -64,8 +64,10 @@ def repeated_words(words: Column) -> Column:
             F.lit(0), lambda a, x: a + x))
 
     def windows(h: Column) -> Column:
-        return F.transform(F.slice(h, F.lit(1), F.size(h) - 4), lambda x, i: F.xxhash64(
-            x, F.get(h, i + 1), F.get(h, i + 2), F.get(h, i + 3), F.get(h, i + 4)))
+        pairs = F.zip_with(h, F.slice(h, F.lit(2), F.size(h)), lambda a, b: F.xxhash64(a, b))
+        return _once(pairs, lambda p: F.slice(F.zip_with(
+            F.zip_with(p, F.slice(p, F.lit(3), F.size(p)), lambda a, b: F.xxhash64(a, b)),
+            F.slice(h, F.lit(5), F.size(h)), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.size(h) - 4))
 
     def count(w: Column) -> Column:
         return F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0)
