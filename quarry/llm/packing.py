@@ -11,15 +11,20 @@ size out by their rank, so no task ever holds the pieces themselves.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.token_automaton import encode_documents
+from quarry.llm.arrow import texts_of
+from quarry.llm.token_automaton import WORD_PATTERN, PieceCache, read_vocabulary, tokenizer_text
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
 
@@ -140,15 +145,33 @@ def _places(plan: list[Pattern]) -> dict[int, np.ndarray]:
     return {size: np.array(rows, np.int64) for size, rows in places.items()}
 
 
-def _pieces(capacity: int, end: int):
+class _Tokens(PieceCache):
+    """The same vocabulary in a compiled encoder."""
+
+    def __init__(self, definition: str):
+        ids, special = read_vocabulary(definition)
+        super().__init__(special)
+        self.encoder = tiktoken.Encoding("packing", pat_str=WORD_PATTERN, mergeable_ranks=ids, special_tokens={})
+
+    def encode_piece(self, piece: str) -> bytes:
+        return array("I", self.encoder.encode_ordinary(piece)).tobytes()
+
+
+@lru_cache(1)
+def _tokens(definition: str) -> _Tokens:
+    return _Tokens(definition)
+
+
+def _pieces(definition: Broadcast, capacity: int, end: int):
     """Cut each document's ids, closed by the end token; only the first piece may be short."""
     close = np.uint32(end).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _tokens(definition.value)
         for batch in batches:
             rows, cuts = [], []
-            for row, ids in enumerate(batch.column("ids").to_pylist()):
-                ids += close
+            for row, text in enumerate(texts_of(batch.column("text"))):
+                ids = tokens.encode(text.decode()) + close
                 total = len(ids) // 4
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
@@ -172,9 +195,10 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE, end: int = END_OF_
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "packing")
-    encoded = encode_documents(docs.select("doc_id", "text"), tokenizer)
-    id_type = dict(encoded.dtypes)["doc_id"]
-    pieces = persist(encoded.mapInArrow(_pieces(capacity, end), f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"),
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    id_type = dict(texts.dtypes)["doc_id"]
+    definition = spark.sparkContext.broadcast(tokenizer_text(tokenizer))
+    pieces = persist(texts.mapInArrow(_pieces(definition, capacity, end), f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"),
                      f"{folder}/pieces")
 
     # Pieces of one size are ranked within hashed deals, so a common size is no single group.

@@ -6,16 +6,20 @@ row are closed from that rank on. What a gadget inherits is kept as two short li
 token: the tokens at its left and right edge, each with the rank up to which it is still
 open. Two arcs may follow each other exactly if no merge joins their open edges.
 
-Reading a pre-split word, the state after each byte is the one arc that can end there, so
-one pass over the bytes finds the token sequence; the arcs' labels spell the text back.
+Exactly one arc sequence spells a pre-split word, so each place in it is left by one arc at
+most: the longest that the tables allow is taken, and a place without a way on is closed
+for good. The arcs' labels spell the text back.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -26,11 +30,13 @@ from quarry.llm.arrow import texts_of
 from quarry.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
-WORDS_KEPT = 1 << 18  # encoded words a task remembers; it starts over when full
-LONG_WORD = 256       # longer words are encoded but not remembered
+PIECES_KEPT = 1 << 19  # encoded pieces of text in each of the two generations a task remembers
+LONG_PIECE = 256       # longer pieces are encoded but not remembered
 
 # The split into words that byte-level BPE vocabularies of this kind are made for.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WIDE_SPACE = regex.compile(r" (?=\s|$)")
+_WORD_START = regex.compile(r" (?=\S)")
 _OPEN = 1 << 60
 
 
@@ -41,25 +47,64 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-class TokenAutomaton:
+def read_vocabulary(definition: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids by token bytes, and ids by text of the special tokens, from a tokenizer file's JSON text."""
+    parsed, letters = json.loads(definition), _byte_letters()
+    ids = {bytes(letters[c] for c in token): number for token, number in parsed["model"]["vocab"].items()}
+    return ids, {token["content"]: token["id"] for token in parsed.get("added_tokens", ())}
+
+
+class PieceCache:
+    """Encodes texts piece by piece and remembers the pieces, in two generations of bounded size."""
+
+    def __init__(self, special: dict[str, int]):
+        self.special = {text: array("I", [number]).tobytes() for text, number in special.items()}
+        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Token ids of a text that starts and ends between words."""
+        raise NotImplementedError
+
+    def remembered(self, piece: str) -> bytes:
+        ids = self.older.get(piece) or self.encode_piece(piece)
+        if len(piece) <= LONG_PIECE:
+            if len(self.known) >= PIECES_KEPT:
+                self.known, self.older = {}, self.known
+            self.known[piece] = ids
+        return ids
+
+    def _encode_plain(self, text: str) -> bytes:
+        # A space before anything but white space always starts a word, so texts part there.
+        first, *rest = _WORD_START.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+        known, remembered = self.known.get, self.remembered
+        parts = [remembered(first)] if first else []
+        parts += [known(piece) or remembered(piece) for piece in map(" ".__add__, rest)]
+        return b"".join(parts)
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text, little-endian unsigned 32-bit; special tokens written out in it get their own ids."""
+        if not any(token in text for token in self.special):
+            return self._encode_plain(text)
+        return b"".join(self.special.get(part) or self._encode_plain(part) for part in self.special_pattern.split(text) if part)
+
+
+class TokenAutomaton(PieceCache):
     """Compiled from the JSON text of a tokenizer file."""
 
     def __init__(self, definition: str):
-        parsed = json.loads(definition)
-        letters = _byte_letters()
-        spell = lambda token: bytes(letters[c] for c in token)
-        vocab = parsed["model"]["vocab"]
-        self.ids = {spell(token): number for token, number in vocab.items()}
-        self.labels = {number: token for token, number in self.ids.items()}
-        special = {t["content"]: t["id"] for t in parsed.get("added_tokens", ())}
-        self.special = {text: np.uint32(number).tobytes() for text, number in special.items()}
-        self.labels |= {number: text.encode() for text, number in special.items()}
-        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self.ids, special = read_vocabulary(definition)
+        super().__init__(special)
+        self.labels = {number: token for token, number in self.ids.items()} | {n: text.encode() for text, n in special.items()}
         self.words = regex.compile(WORD_PATTERN)
         self.longest = max(map(len, self.ids))
-        self._compile([m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"]], vocab)
+        self.arcs = ahocorasick.Automaton()  # tells how far any token reaches from a place
+        for token in self.ids:
+            self.arcs.add_word(token.decode("latin-1"), 1)
+        model = json.loads(definition)["model"]
+        self._compile([m if isinstance(m, list) else m.split(" ") for m in model["merges"]], model["vocab"])
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, bytes] = {}
 
     def _compile(self, merges: list[list[str]], vocab: dict[str, int]) -> None:
         self.rank: dict[tuple[int, int], int] = {}
@@ -87,60 +132,54 @@ class TokenAutomaton:
                         break
                 if not known:
                     break
-            if len(self.pairs) >= WORDS_KEPT:
+            if len(self.pairs) >= PIECES_KEPT:
                 self.pairs.clear()
             self.pairs[before, after] = known
         return known
 
-    def encode_word(self, word: bytes) -> bytes:
-        """Token ids of one pre-split word as little-endian unsigned 32-bit integers."""
-        state, start = [-1] * (len(word) + 1), [0] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                token = self.ids.get(word[begin:end])
-                if token is not None and (begin == 0 or state[begin] >= 0 and self.may_follow(state[begin], token)):
-                    state[end], start[end] = token, begin
+    def encode_word(self, word: bytes) -> list[int]:
+        """Token ids of one pre-split word."""
+        whole = self.ids.get(word)
+        if whole is not None:
+            return [whole]
+        ids, size, reach = self.ids, len(word), self.arcs.longest_prefix
+        spelled = word.decode("latin-1")
+        longest, closed = self.longest, set()
+        path: list[int] = []
+        places = [0]
+        begin, end, before = 0, reach(spelled), -1
+        while begin < size:
+            while end > begin:
+                token = ids.get(word[begin:end])
+                if token is not None and end not in closed and (before < 0 or self.may_follow(before, token)):
                     break
-        tokens, end = [], len(word)
-        while end:
-            tokens.append(state[end])
-            end = start[end]
-        return np.array(tokens[::-1], "<u4").tobytes()
-
-    def _encode_plain(self, text: str) -> bytes:
-        known, parts = self.known, []
-        for word in self.words.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.encode_word(word.encode())
-                if len(word) <= LONG_WORD:
-                    if len(known) >= WORDS_KEPT:
-                        known.clear()
-                    known[word] = ids
-            parts.append(ids)
-        return b"".join(parts)
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text; special tokens written out in it get their own ids."""
-        if self.special_pattern is None or not self.special_pattern.search(text):
-            return self._encode_plain(text)
-        return b"".join(self.special.get(part) or self._encode_plain(part) for part in self.special_pattern.split(text) if part)
+                end -= 1
+            if end > begin:
+                path.append(token)
+                places.append(end)
+                begin, end, before = end, end + reach(spelled[end:end + longest]), token
+            else:
+                closed.add(begin)
+                places.pop()
+                path.pop()
+                begin, end, before = places[-1], begin - 1, path[-1] if path else -1
+        return path
+
+    def encode_piece(self, piece: str) -> bytes:
+        words = self.words.findall(piece)
+        if len(words) == 1:
+            return array("I", self.encode_word(piece.encode())).tobytes()
+        return b"".join([self.known.get(word) or self.remembered(word) for word in words])
 
     def decode(self, ids: bytes) -> str:
         """The labels of a token sequence; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-_compiled: dict[int, TokenAutomaton] = {}
-
-
+@lru_cache(1)
 def automaton(definition: str) -> TokenAutomaton:
     """The automaton of a tokenizer file, compiled once per Python process."""
-    key = hash(definition)
-    if key not in _compiled:
-        _compiled.clear()
-        _compiled[key] = TokenAutomaton(definition)
-    return _compiled[key]
+    return TokenAutomaton(definition)
 
 
 def tokenizer_text(path: str | None = None) -> str:
