@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow import row_chunks, texts_of
+from quarry.llm.sampling import hashed_sample
 from quarry.sources.tables import read_table
 
 SAMPLE_ROWS = 4000    # labelled documents that the scores are learned from
@@ -103,10 +104,10 @@ def label_words(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_
 
 
 def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learn from at most ``rows`` documents (doc_id, text, lang), those with the smallest hashes."""
+    """Learn from about ``rows`` documents (doc_id, text, lang), chosen by the hash of their id."""
     texts: dict[str, list[bytes]] = {}
-    chosen = labelled.where("text is not null and lang is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "lang")
-    for row in chosen.limit(rows).collect():
+    known = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    for row in hashed_sample(known, "doc_id", rows):
         texts.setdefault(row["lang"], []).append(row["text"].encode())
     return LanguageModel(texts)
 

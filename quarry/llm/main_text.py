@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow import texts_of
+from quarry.llm.sampling import hashed_sample
 from quarry.sources.tables import read_table
 
 SAMPLE_PAGES = 400
@@ -321,6 +322,6 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 def run_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
-    chosen = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(SAMPLE_PAGES)
-    labeller = train([row["html"] for row in chosen.collect()])
+    chosen = hashed_sample(pages.where("html is not null").select("page_id", "html"), "page_id", SAMPLE_PAGES)
+    labeller = train([row["html"] for row in chosen])
     return extract_main_text(pages, labeller).withColumn("n_chars", F.length("text").cast("long"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrow import texts_of
 from quarry.llm.language import held_out
+from quarry.llm.sampling import hashed_sample
 from quarry.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 3000  # labelled documents of each class that the model is fitted on
@@ -97,14 +98,14 @@ class CompressionModel:
 
 
 def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> CompressionModel:
-    """Fit a model on at most ``per_class`` rows (doc_id, text, toxic) of each class.
+    """Fit a model on about ``per_class`` rows (doc_id, text, toxic) of each class.
 
-    The rows with the smallest hashes are taken; half of them make the dictionaries, half
+    They are chosen by the hash of their id; half of them make the dictionaries, half
     calibrate the thresholds.
     """
     halves: list[list[tuple[str, int]]] = [[], []]
     for toxic in (0, 1):
-        rows = labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(per_class).collect()
+        rows = hashed_sample(labelled.where(F.col("toxic") == toxic).select("doc_id", "text"), "doc_id", per_class)
         for i, row in enumerate(rows):
             halves[i % 2].append((row["text"] or "", toxic))
     model = CompressionModel(train_dictionaries(*([t for t, y in halves[0] if y == toxic] for toxic in (1, 0))))
