@@ -15,14 +15,24 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c: str | Column) -> Column:
+    """Text without surrounding white space of any kind, no-break spaces and tabs included."""
+    return F.regexp_replace(col(c), "^[\\s\\p{Z}]+|[\\s\\p{Z}]+\\z", "")
+
+
 def norm_lower(c: str | Column) -> Column:
-    """Trimmed, lower-cased text, so case and surrounding spaces do not matter."""
-    return F.lower(F.trim(col(c)))
+    """Lower-cased text, so case and surrounding white space do not matter."""
+    return F.lower(stripped(c))
 
 
 def norm_upper(c: str | Column) -> Column:
-    """Trimmed, upper-cased text."""
-    return F.upper(F.trim(col(c)))
+    """Upper-cased text without surrounding white space."""
+    return F.upper(stripped(c))
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a decimal column as a double, divided once from the exact sum."""
+    return F.try_divide(F.sum(col(c)).cast("double"), F.count(col(c)))
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
@@ -68,3 +78,9 @@ def net_weight(package: str | Column = "package_kg", places: str | Column = "pla
 def seeded_order_key(seed: int, key: str | Column) -> Column:
     """Repeatable pseudo-random order: hex MD5 of ``'<seed>:<key>'``."""
     return F.md5(F.concat(F.lit(f"{seed}:"), col(key).cast("string")))
+
+
+def is_one_object(text: str | Column) -> Column:
+    """Whether a text is one JSON object with nothing after it (parsers stop at its end)."""
+    text = col(text)
+    return text.rlike("\\}\\s*\\z") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)

@@ -64,9 +64,10 @@ def check_columns(df: DataFrame, spec: Sequence[ColumnRule]) -> DataFrame:
 
 def raise_on_violations(report: DataFrame, count_col: str = "violations") -> None:
     """Raise QualityError when any reported count is above zero."""
-    bad = report.where(F.col(count_col) > 0).limit(20).collect()
-    if bad:
-        raise QualityError(f"{len(bad)} failing checks, first: {bad[0].asDict()}")
+    bad = report.where(F.col(count_col) > 0)
+    failing = bad.count()
+    if failing:
+        raise QualityError(f"{failing} failing checks, first: {bad.first().asDict()}")
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

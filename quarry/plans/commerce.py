@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import norm_lower
+from quarry.functions.columns import exact_mean, norm_lower
 from quarry.operators.quality import split_clean, with_problems
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
@@ -72,7 +72,7 @@ def payment_status_summary(orders: DataFrame) -> DataFrame:
     return orders.groupBy("payment_status").agg(
         F.count(F.lit(1)).alias("count_order"),
         F.sum("total_amount").alias("sum_amount"),
-        F.avg("total_amount").cast("double").alias("avg_amount"))
+        exact_mean("total_amount").alias("avg_amount"))
 
 
 def order_item_totals(orders: DataFrame, items: DataFrame,

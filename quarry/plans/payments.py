@@ -10,12 +10,11 @@ user is reduced on every executor before the shuffle.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import count_if, norm_lower, norm_upper
+from quarry.functions.columns import count_if, exact_mean, norm_lower, norm_upper
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.quality import split_clean, with_problems
 from quarry.operators.quantiles import trim_quantiles
@@ -23,7 +22,6 @@ from quarry.operators.sequence import with_position
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 # Currencies a card transaction may carry, and those the currency report totals.
 VALID_CURRENCIES = ["USD", "EUR", "RUB", "GBP"]
@@ -113,7 +111,7 @@ def fraud_summary(tx: DataFrame) -> DataFrame:
     return tx.groupBy("is_fraud").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("amount").alias("total_amount"),
-        F.avg("amount").cast("double").alias("avg_amount"))
+        exact_mean("amount").alias("avg_amount"))
 
 
 def daily_transactions(tx: DataFrame) -> DataFrame:
@@ -122,7 +120,7 @@ def daily_transactions(tx: DataFrame) -> DataFrame:
               .groupBy("transaction_date").agg(
                   F.count(F.lit(1)).alias("transaction_count"),
                   F.sum("amount").alias("total_amount"),
-                  F.avg("amount").cast("double").alias("avg_amount")))
+                  exact_mean("amount").alias("avg_amount")))
 
 
 def transaction_log_summary(tx: DataFrame, logs: DataFrame,
@@ -354,10 +352,9 @@ def run_approx_daily_active_payers(spark: SparkSession, src: str) -> DataFrame:
 
 
 def run_profile_load(spark: SparkSession, src: str) -> DataFrame:
-    """Profile the raw card transactions and log a small sample for the operator."""
+    """Profile the raw card transactions and print a small sample for the operator."""
     raw = _raw(spark, src)
-    for row in raw.limit(5).collect():
-        log.info("sample row: %s", row.asDict())
+    raw.show(5)
     return profile_table(raw)
 
 

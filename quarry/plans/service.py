@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import count_if
+from quarry.functions.columns import count_if, is_one_object
 from quarry.operators.sequence import with_position
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
@@ -51,7 +51,7 @@ def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
     its schema are computed once per row and then reused.
     """
     text = F.col(payload)
-    parsed = df.withColumn("_v", F.try_parse_json(text))
+    parsed = df.withColumn("_v", F.when(is_one_object(text), F.try_parse_json(text)))
     parsed = parsed.withColumns({
         "_obj": F.try_variant_get("_v", "$", "map<string,variant>"),
         "_items": F.try_variant_get("_v", "$.features", "variant")})
@@ -161,7 +161,7 @@ def prediction_log(requests: DataFrame, high_water: int = 0, now: dt.datetime |
     p = p.where((F.col("decode_status") == "ok") & (F.size("features") > 0))
     if logged is not None:
         p = p.join(logged.select("request_id"), "request_id", "left_anti")
-    moment = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    moment = now or dt.datetime.now(dt.timezone.utc)
     rows = p.select("request_id", "received_at",
                     F.struct(F.col("features").alias("features")).alias("input_data"),
                     linear_score(F.col("features")).alias("prediction"),

@@ -24,7 +24,7 @@ from quarry.operators.sequence import with_position
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
 
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 # Reserved token ids of the encoder.
 PAD, UNK, START, END = 0, 1, 2, 3
 FIRST_ID = 4
@@ -36,7 +36,7 @@ SLOT = re.compile(r"\{\{([A-Za-z0-9_]+)\}\}")
 def tokens(text: str | Column) -> Column:
     """Lower-cased maximal runs of letters or digits; NULL text gives an empty list."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0),
+    return F.coalesce(F.transform(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0), F.lower),
                       F.array().cast("array<string>"))
 
 
@@ -239,8 +239,8 @@ def embedding_match_score(tokens_df: DataFrame) -> DataFrame:
 
     per = g.select(best_mean(F.col("p"), F.col("r")).alias("precision"),
                    best_mean(F.col("r"), F.col("p")).alias("recall"))
-    per = per.withColumn("f1", 2 * F.col("precision") * F.col("recall")
-                         / (F.col("precision") + F.col("recall")))
+    per = per.withColumn("f1", F.coalesce(F.try_divide(
+        2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), F.lit(0.0)))
     return per.agg(F.count(F.lit(1)).alias("groups"), F.avg("precision").alias("precision"),
                    F.avg("recall").alias("recall"), F.avg("f1").alias("f1"))
 

@@ -28,7 +28,7 @@ SAMPLE_OPERATION = "образец"
 # Vessel category map: the trawlers; every other vessel is a seiner.
 TRAWLERS = ["Северный Ветер", "Капитан Орлов", "Морской Лев", "Полярная Звезда"]
 # A bill number: vessel code, transport code, '-', invoice digits, company letter.
-BILL_NUMBER_PATTERN = r"^([A-Z]{2})([A-Z]{2})-([0-9]+)([A-Z])$"
+BILL_NUMBER_PATTERN = r"^([A-Z]{2})([A-Z]{2})-([0-9]+)([A-Z])\z"
 
 LEDGER_NOT_NULL = ["bill_id", "route_number", "conosament", "vessel", "transport", "production",
                    "package_kg", "places", "operation_type"]

@@ -20,16 +20,20 @@ _NO_NULL_TOKEN = "\u0000"
 NULL_TOKEN = "\\N"
 
 
-def _csv_read_options(header: bool, sep: str) -> dict[str, str]:
-    return {"header": str(header).lower(), "sep": sep, "multiLine": "true",
+def _csv_read_options(header: bool, sep: str, multi_line: bool = True) -> dict[str, str]:
+    return {"header": str(header).lower(), "sep": sep, "multiLine": str(multi_line).lower(),
             "nullValue": _NO_NULL_TOKEN, "timestampNTZFormat": TIMESTAMP_FORMAT,
             "timestampFormat": TIMESTAMP_FORMAT, "mode": "PERMISSIVE"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             header: bool = True, infer: bool = False, sep: str = ",") -> DataFrame:
-    """CSV scan. With no schema and no inference every column is a string."""
-    reader = spark.read.options(**_csv_read_options(header, sep))
+             header: bool = True, infer: bool = False, sep: str = ",",
+             multi_line: bool = True) -> DataFrame:
+    """CSV scan. With no schema and no inference every column is a string.
+
+    Without ``multi_line`` fields hold no line breaks, and several tasks share a large file.
+    """
+    reader = spark.read.options(**_csv_read_options(header, sep, multi_line))
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

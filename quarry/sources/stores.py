@@ -67,18 +67,18 @@ def count_rows(df: DataFrame) -> DataFrame:
 
 
 def replicate_tables(source, target, tables: list[str], keys: dict[str, str] | None = None,
-                     partitions: int = 8) -> DataFrame:
+                     rows_per_range: int = 1_000_000) -> DataFrame:
     """Copy each table whole from ``source`` to ``target`` and count both sides.
 
-    Each table is read in ``partitions`` parallel ranges of its key (from
-    ``keys``), replaces the target table, and the target is read back to count.
+    Each table is read in parallel ranges of its key (from ``keys``) of about
+    ``rows_per_range`` rows, replaces the target table, and the target is read back to count.
     """
     spark = source.spark
     rows = []
     for table in tables:
-        data = source.read(table, (keys or {}).get(table), partitions)
-        target.replace(data, table)
         src_n = source.read(table).agg(F.count(F.lit(1))).first()[0]
+        data = source.read(table, (keys or {}).get(table), max(1, -(-src_n // rows_per_range)))
+        target.replace(data, table)
         dst_n = target.read(table).agg(F.count(F.lit(1))).first()[0]
         rows.append((table, src_n, dst_n))
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, target_rows bigint")

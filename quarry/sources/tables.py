@@ -72,7 +72,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan table ``name`` from ``folder``, with its declared schema when it has one."""
+    """Scan table ``name`` from ``folder``, with its declared schema when it has one.
+
+    Times in the tables are UTC wall-clock times, so the session's zone is set to UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.functions.columns import is_one_object
 from quarry.sources.files import TIMESTAMP_FORMAT, write_or_mark_empty
 
 # Columns of a Kafka record as Spark's Kafka source presents them.
@@ -82,10 +85,18 @@ def drain_topic(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 
 def decode_rows(landed: DataFrame, schema: StructType | str) -> tuple[DataFrame, DataFrame]:
-    """Parse JSON message texts into ``schema``; returns (rows, undecodable messages)."""
-    obj = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
-    parsed = landed.withColumn("_ok", obj.isNotNull()).withColumn(
-        "_row", F.from_json("value", schema, JSON_OPTIONS))
+    """Parse JSON message texts into ``schema``; returns (rows, undecodable messages).
+
+    A message with a field that is present but does not convert is undecodable as a whole.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    parsed = landed.withColumn("_fields", F.when(is_one_object(F.col("value")), F.try_variant_get(
+        F.try_parse_json("value"), "$", "map<string,variant>")))
+    parsed = parsed.withColumn("_row", F.from_json("value", schema, JSON_OPTIONS))
+    lost = [F.col("_row").getField(f.name).isNull()
+            & F.col("_fields")[f.name].isNotNull() & ~F.is_variant_null(F.col("_fields")[f.name]) for f in schema]
+    parsed = parsed.withColumn("_ok", F.col("_fields").isNotNull() & ~reduce(or_, lost, F.lit(False))).drop("_fields")
     good = parsed.where("_ok").select("_row.*")
     bad = parsed.where(~F.col("_ok")).drop("_ok", "_row")
     return good, bad
@@ -93,7 +104,7 @@ def decode_rows(landed: DataFrame, schema: StructType | str) -> tuple[DataFrame,
 
 def tag_source(df: DataFrame, name: str, now: dt.datetime | None = None) -> DataFrame:
     """Add ``source`` and one clock reading as ``processing_timestamp``."""
-    moment = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    moment = now or dt.datetime.now(dt.timezone.utc)
     return df.withColumns({"source": F.lit(name),
                            "processing_timestamp": F.lit(moment).cast("timestamp")})
 
