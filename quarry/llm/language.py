@@ -158,7 +158,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, with_text: bool = Fa
     return docs.select(*(f.name for f in others if f.name != "text"), "text").mapInArrow(run, schema)
 
 
-def keep_known_languages(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, least_share: float = 0.34) -> DataFrame:
     """Documents of which at least ``least_share`` is in one language; texts without a letter go.
 
     The model learns from the documents' own lang column.
