@@ -32,14 +32,15 @@ def _grown(table: np.ndarray, factor: int, size: int) -> np.ndarray:
 
 
 class RangeHasher:
-    """Hashes of ranges of one byte buffer."""
+    """Hashes of ranges of one buffer of bytes, or of 64-bit values that are hashes themselves."""
 
     def __init__(self, data: np.ndarray):
         global _powers, _inverses
         _powers = _grown(_powers, _BASE, len(data) + 1)
         _inverses = _grown(_inverses, _INVERSE, len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * _powers[:len(data)], out=self.sums[1:])
+        values = BYTE_VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * _powers[:len(data)], out=self.sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * _inverses[start] + (end - start).astype(np.uint64))

@@ -1,4 +1,4 @@
-"""Removal of passages that repeat anywhere in a corpus, byte-exact.
+"""Removal of passages that repeat anywhere in a corpus, by bytes or by words.
 
 Every window of ``length`` bytes is filed under its anchor: the leftmost of the smallest
 hashed 16-byte strings near its start. Equal windows have equal anchors, at the same
@@ -12,13 +12,17 @@ transform stably and updates the common prefixes of neighbours. A window repeats
 where a neighbour shares a prefix as long as the window. The strings reach their task as a
 sorted stream of shuffle files, and each task holds one bounded set of groups.
 
+Passages of a number of words are found the same way, with one hash per word as symbol in
+place of a byte, so that white space between words does not matter.
+
 Cores with more variants than ``CROWD`` are not brought together: their windows are
 hashed one by one and counted instead, which gives the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +34,45 @@ from quarry.llm.hashing import RangeHasher, mix
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
 
-ANCHOR_BYTES = 16
 CROWD = 20_000
 GROUP_ROWS = 20_000
 _PAD = 0xFF  # never occurs in UTF-8
+_SPACE = np.zeros(256, bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word."""
+    edge = np.flatnonzero(np.diff(_SPACE[np.frombuffer(text, np.uint8)], prepend=True, append=True))
+    return edge[::2], edge[1::2]
+
+
+def word_hashes(texts: list[bytes]) -> list[bytes]:
+    """The words of each text as 8-byte hashes, one after another."""
+    found = []
+    for a, b in row_chunks(map(len, texts)):
+        joined = b" ".join(texts[a:b])
+        start, end = word_places(joined)
+        hashes = RangeHasher(np.frombuffer(joined, np.uint8))(start, end)
+        cuts = np.searchsorted(start, np.cumsum([len(t) + 1 for t in texts[a:b]]))
+        found += [hashes[i:j].tobytes() for i, j in zip([0, *cuts], cuts)]
+    return found
+
+
+class Symbols(NamedTuple):
+    """What passages are measured in."""
+
+    kind: type     # of one symbol
+    anchor: int    # symbols that are hashed to choose an anchor
+    read: Callable[[list[bytes]], list[bytes]]
+
+    @property
+    def size(self) -> int:
+        return np.dtype(self.kind).itemsize
+
+
+BYTES = Symbols(np.uint8, 16, lambda texts: texts)
+WORDS = Symbols(np.uint64, 3, word_hashes)
 
 
 def _span(length: int) -> int:
@@ -50,23 +89,23 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def _anchors(length: int):
+def _anchors(length: int, symbols: Symbols):
     """One row per anchor: its place, its first and last window start, hashes of core and surroundings."""
     span = _span(length)
     low = np.uint64((1 << 32) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = texts_of(batch.column("text"))
-            rows = np.flatnonzero(np.array([len(t) for t in texts]) >= length)
+            texts = symbols.read(texts_of(batch.column("text")))
+            rows = np.flatnonzero(np.array([len(t) for t in texts]) >= length * symbols.size)
             for a, b in row_chunks([len(texts[r]) for r in rows]):
                 own = rows[a:b]
-                pad = bytes([_PAD]) * length
-                data = np.frombuffer(pad + pad.join(texts[r] for r in own) + pad, np.uint8)
-                sizes = np.array([len(texts[r]) for r in own])
+                pad = bytes([_PAD]) * length * symbols.size
+                data = np.frombuffer(pad + pad.join(texts[r] for r in own) + pad, symbols.kind)
+                sizes = np.array([len(texts[r]) for r in own]) // symbols.size
                 begins = length + np.concatenate([[0], np.cumsum(sizes + length)[:-1]])
                 hashes = RangeHasher(data)
-                places = hashes.sliding(ANCHOR_BYTES)
+                places = hashes.sliding(symbols.anchor)
                 places = (places & ~low) | np.arange(len(places), dtype=np.uint64)
                 nearest = (_sliding_min(places, span) & low).astype(np.int64)
                 counts = sizes - length + 1
@@ -89,14 +128,14 @@ def _anchors(length: int):
     return run
 
 
-def _aligned(length: int):
-    """The bytes before and after the core of each wanted anchor, as one string."""
-    span = _span(length)
+def _aligned(length: int, symbols: Symbols):
+    """The symbols before and after the core of each wanted anchor, as one string."""
+    span, size = _span(length), symbols.size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pad = bytes([_PAD]) * length
+        pad = bytes([_PAD]) * length * size
         for batch in batches:
-            texts, wanted = texts_of(batch.column("text")), batch.column("wanted")
+            texts, wanted = symbols.read(texts_of(batch.column("text"))), batch.column("wanted")
             for row, anchors in enumerate(wanted):
                 text = pad + texts[row] + pad
                 anchors = anchors.as_py()
@@ -105,7 +144,7 @@ def _aligned(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array([row] * n)), batch.column("text_key").take(pa.array([row] * n)),
                      *(pa.array([x[k] for x in anchors], t) for k, t in (("place", pa.int32()), ("first", pa.int32()), ("last", pa.int32()), ("core", pa.int64()))),
-                     pa.array([text[p - span + 1:p] + text[p + length - span + 1:p + length] for p in at], pa.binary())],
+                     pa.array([text[(p - span + 1) * size:p * size] + text[(p + length - span + 1) * size:(p + length) * size] for p in at], pa.binary())],
                     ["doc_id", "text_key", "place", "first", "last", "core", "sides"])
     return run
 
@@ -122,7 +161,9 @@ def repeated_columns(strings: np.ndarray, group: np.ndarray, width: int) -> np.n
     new_group = np.concatenate([[True], group[1:] != group[:-1]])
     shared[~new_group] = 0
     found = np.zeros((count, columns - width + 1), bool)
-    offsets = np.cumsum(new_group).astype(np.int64) * 256
+    if strings.dtype != np.uint8:
+        strings = np.unique(strings, return_inverse=True)[1].reshape(strings.shape)
+    offsets = np.cumsum(new_group).astype(np.int64) * max(256, strings.size)
     for column in range(columns - 1, -1, -1):
         keys = offsets + strings[order, column]
         moved = np.argsort(keys, kind="stable")
@@ -141,13 +182,13 @@ def repeated_columns(strings: np.ndarray, group: np.ndarray, width: int) -> np.n
     return found
 
 
-def _repeats(length: int):
+def _repeats(length: int, symbols: Symbols):
     """Window starts of each string that occur in another string with the same core."""
     span = _span(length)
 
     def solve(tables: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(tables).combine_chunks()
-        strings = np.frombuffer(b"".join(table.column("sides").to_pylist()), np.uint8).reshape(-1, 2 * (span - 1))
+        strings = np.frombuffer(b"".join(table.column("sides").to_pylist()), symbols.kind).reshape(-1, 2 * (span - 1))
         found = repeated_columns(strings, table.column("core").to_numpy(), span - 1)
         start = table.column("place").to_numpy()[:, None] - span + 1 + np.arange(found.shape[1])
         found &= (start >= table.column("first").to_numpy()[:, None]) & (start <= table.column("last").to_numpy()[:, None])
@@ -175,7 +216,7 @@ def _repeats(length: int):
     return run
 
 
-def _window_hashes(length: int):
+def _window_hashes(length: int, symbols: Symbols):
     """One row per window of each string, hashed with its core."""
     span = _span(length)
 
@@ -183,7 +224,7 @@ def _window_hashes(length: int):
         for batch in batches:
             for a in range(0, batch.num_rows, 1000):
                 part = batch.slice(a, 1000)
-                sides = RangeHasher(np.frombuffer(b"".join(part.column("sides").to_pylist()), np.uint8))
+                sides = RangeHasher(np.frombuffer(b"".join(part.column("sides").to_pylist()), symbols.kind))
                 place, first, last = (part.column(c).to_numpy() for c in ("place", "first", "last"))
                 count = last - first + 1
                 row = np.repeat(np.arange(part.num_rows), count)
@@ -198,18 +239,24 @@ def _window_hashes(length: int):
     return run
 
 
-def _cut(length: int, whole_characters: bool):
-    """Joins each text's repeated window starts to spans and removes them."""
+def _cut(length: int, words: int | None, whole_characters: bool):
+    """Joins each text's repeated windows to spans and removes them."""
+    def covered(text: bytes, runs: list[dict]) -> list[tuple[int, int]]:
+        """Start and end of the bytes that each run of repeated windows covers."""
+        start, end = word_places(text) if any(x["by_word"] for x in runs) else ((), ())
+        return sorted((int(start[x["first"]]), int(end[x["last"] + words - 1])) if x["by_word"] else (x["first"], x["last"] + length)
+                      for x in runs)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, spans = [], []
             for text, runs in zip(texts_of(batch.column("text")), batch.column("runs")):
                 own, parts, at = [], [], 0
-                for first, last in sorted((x["first"], x["last"]) for x in runs.as_py() or ()):
+                for first, end in covered(text, runs.as_py() or []):
                     if own and first <= own[-1][1]:
-                        own[-1][1] = max(own[-1][1], last + length)
+                        own[-1][1] = max(own[-1][1], end)
                     else:
-                        own.append([first, last + length])
+                        own.append([first, end])
                 for start, end in own:
                     if whole_characters:
                         while start < end and text[start] & 0xC0 == 0x80:
@@ -228,22 +275,10 @@ def _cut(length: int, whole_characters: bool):
     return run
 
 
-def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
-    """Remove every byte covered by a ``length``-byte string that also starts elsewhere.
-
-    ``docs`` needs doc_id and text. The result has the other columns of ``docs`` with
-    n_bytes (before), kept (the remaining UTF-8 bytes) and spans (removed start and end).
-    With ``whole_characters`` a character that is only partly covered stays. Strings are
-    compared on the input, overlaps count, and matches never cross documents. A NULL text
-    is empty; rows that repeat a document are documents of their own, so both lose their
-    long passages.
-    """
-    folder = run_folder(docs.sparkSession, "repeated_passages")
-    key = F.xxhash64("text")
-    texts = docs.select("doc_id", "text", key.alias("text_key"))
-    id_type = dict(texts.dtypes)["doc_id"]
-    ids = f"doc_id {id_type}, text_key long"
-    anchors = texts.mapInArrow(_anchors(length), f"{ids}, place int, first int, last int, core long, around long")
+def _repeated_windows(texts: DataFrame, length: int, symbols: Symbols, folder: str) -> DataFrame:
+    """Runs (first to last start) of the windows of ``length`` symbols that also start elsewhere."""
+    ids = f"doc_id {dict(texts.dtypes)['doc_id']}, text_key long"
+    anchors = texts.mapInArrow(_anchors(length, symbols), f"{ids}, place int, first int, last int, core long, around long")
     cores = anchors.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     shared = persist(anchors.join(cores, "core"), f"{folder}/anchors")
 
@@ -258,27 +293,51 @@ def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = Fal
               .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("place", "first", "last", "core")).alias("wanted")))
     once = texts.join(wanted.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}),
                       F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))).drop("_id", "_key")
-    sides = persist(once.mapInArrow(_aligned(length), f"{ids}, place int, first int, last int, core long, sides binary"),
+    sides = persist(once.mapInArrow(_aligned(length, symbols), f"{ids}, place int, first int, last int, core long, sides binary"),
                     f"{folder}/sides")
     crowded = variants.where(F.col("variants") > CROWD).select("core").distinct()
     partly = (sides.join(crowded, "core", "left_anti").repartition("core").sortWithinPartitions("core")
-              .mapInArrow(_repeats(length), f"{ids}, first int, last int"))
-    windows = sides.join(crowded, "core", "left_semi").mapInArrow(_window_hashes(length), f"{ids}, first int, window long")
+              .mapInArrow(_repeats(length, symbols), f"{ids}, first int, last int"))
+    windows = sides.join(crowded, "core", "left_semi").mapInArrow(_window_hashes(length, symbols), f"{ids}, first int, window long")
     counted = windows.join(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1"), "window").select(
         "doc_id", "text_key", "first", F.col("first").alias("last"))
+    return whole.union(partly).union(counted).distinct()
+
 
-    runs = (whole.union(partly).union(counted).distinct().groupBy("doc_id", "text_key")
-            .agg(F.collect_list(F.struct("first", "last")).alias("runs")).withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}))
+def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False, words: int | None = None) -> DataFrame:
+    """Remove every byte covered by a ``length``-byte string that also starts elsewhere.
+
+    With ``words``, passages of that many words that also occur elsewhere go too, however
+    few bytes they have.
+
+    ``docs`` needs doc_id and text. The result has the other columns of ``docs`` with
+    n_bytes (before), kept (the remaining UTF-8 bytes) and spans (removed start and end).
+    With ``whole_characters`` a character that is only partly covered stays. Strings are
+    compared on the input, overlaps count, and matches never cross documents. A NULL text
+    is empty; rows that repeat a document are documents of their own, so both lose their
+    long passages.
+    """
+    folder = run_folder(docs.sparkSession, "repeated_passages")
+    key = F.xxhash64("text")
+    texts = docs.select("doc_id", "text", key.alias("text_key"))
+    found = _repeated_windows(texts, length, BYTES, f"{folder}/bytes").withColumn("by_word", F.lit(False))
+    if words:
+        found = found.union(_repeated_windows(texts, words, WORDS, f"{folder}/words").withColumn("by_word", F.lit(True)))
+    runs = (found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last", "by_word")).alias("runs"))
+            .withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}))
     joined = (docs.withColumn("text_key", key).join(
         runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").drop("_id", "_key"))
     others = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return joined.mapInArrow(_cut(length, whole_characters),
+    return joined.mapInArrow(_cut(length, words, whole_characters),
                              f"{others}, n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """``docs`` with repeated passages cut out of their texts and n_chars brought up to date."""
-    cut = cut_repeats(docs, length, whole_characters=True)
+def without_repeats(docs: DataFrame, length: int = 400, words: int = 50) -> DataFrame:
+    """``docs`` without repeated passages of ``words`` words or ``length`` bytes, n_chars brought up to date.
+
+    The bytes count for text with few or no spaces.
+    """
+    cut = cut_repeats(docs, length, whole_characters=True, words=words)
     cut = cut.withColumn("text", F.col("kept").cast("string"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))

@@ -94,6 +94,32 @@ def test_repeated_passages_match_all_windows(spark, monkeypatch):
             assert sorted((bytes(r.kept), len(r.spans), r.n_bytes) for r in found) == sorted((k, n, len(t)) for (k, n), t in zip(expected, texts))
 
 
+def test_repeated_words_match_all_windows(spark, monkeypatch):
+    rows = _corpus()
+    texts = [(t or "").encode() for _, t, _ in rows]
+    places = [[m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", t)] for t in texts]
+    words = [[t[a:b] for a, b in own] for t, own in zip(texts, places)]
+    counts = Counter(tuple(w[k:k + 50]) for w in words for k in range(len(w) - 49))
+    expected = []
+    for text, own, w in zip(texts, places, words):
+        covered = np.zeros(len(text), bool)
+        for k in range(len(w) - 49):
+            if counts[tuple(w[k:k + 50])] > 1:
+                covered[own[k][0]:own[k + 49][1]] = True
+        expected.append(bytes(b for b, c in zip(text, covered) if not c))
+    for crowd in (repeated_passages.CROWD, 2):
+        monkeypatch.setattr(repeated_passages, "CROWD", crowd)
+        found = repeated_passages.cut_repeats(_frame(spark, rows), 1 << 16, words=50).collect()
+        assert sorted(bytes(r.kept) for r in found) == sorted(expected)
+
+
+def test_short_words_make_a_passage_too(spark):
+    # Made-up text: 55 words in fewer than 400 bytes, shared by two documents; 45 words are no passage.
+    shared, few = " ".join(f"w{i}" for i in range(55)), " ".join(f"v{i}" for i in range(45))
+    docs = _frame(spark, [(1, f"one {shared} end {few}", "x"), (2, f"two {shared.replace(' ', '  ')} stop {few}", "x")])
+    assert {" ".join(r.text.split()) for r in repeated_passages.without_repeats(docs).collect()} == {f"one end {few}", f"two stop {few}"}
+
+
 def test_whole_characters_stay(spark):
     shared = "é" * 300
     docs = _frame(spark, [(1, "a" + shared + "ñ", "x"), (2, "bb" + shared + "ò", "x")])
