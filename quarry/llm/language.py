@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow import row_chunks, texts_of
-from quarry.llm.sampling import hashed_sample
+from quarry.llm.sampling import hashed_sample_each
 from quarry.sources.tables import read_table
 
-SAMPLE_ROWS = 4000    # labelled documents that the scores are learned from
+SAMPLE_ROWS = 10_000   # labelled documents that the scores are learned from, shared evenly by the languages
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0  # in nats: about the evidence of three clear words
 NO_SCRIPT = -30.0      # score of a language that is not written in a word's script
@@ -104,10 +104,13 @@ def label_words(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_
 
 
 def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learn from about ``rows`` documents (doc_id, text, lang), chosen by the hash of their id."""
+    """Learn from about ``rows`` documents (doc_id, text, lang), chosen by the hash of their id.
+
+    Every language gets its own share of them, so a rare one is learned as well.
+    """
     texts: dict[str, list[bytes]] = {}
     known = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    for row in hashed_sample(known, "doc_id", rows):
+    for row in hashed_sample_each(known, "lang", "doc_id", rows):
         texts.setdefault(row["lang"], []).append(row["text"].encode())
     return LanguageModel(texts)
 

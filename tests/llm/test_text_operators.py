@@ -91,6 +91,16 @@ def test_languages_on_held_out_documents(spark):
     assert found.where("lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_rare_languages_are_learned(spark):
+    # Invented words stand in for a common and a rare language.
+    rows = [(i, "kalo miru tesa nolo kiru mosa", "aa") for i in range(20_000)] + [(20_000 + i, "schwunt grolf dretz blonk strupf", "bb") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs, rows=400)
+    assert model.languages == ["aa", "bb"]
+    got = _by_id(language.detect_languages(docs.where("doc_id >= 19999").drop("lang"), model), "lang_pred")
+    assert got == {19_999: ("aa",), 20_000: ("bb",), 20_001: ("bb",)}
+
+
 def test_language_spans_and_odd_texts(spark):
     # Invented word lists stand in for two languages.
     model = language.LanguageModel({"aa": [b"kalo miru tesa nolo kiru mosa " * 50], "bb": [b"schwunt grolf dretz blonk strupf " * 50]})
