@@ -10,8 +10,9 @@ the dictionaries have not seen.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import zip_longest
 from math import log
 
 import numpy as np
@@ -22,38 +23,74 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrow import texts_of
 from quarry.llm.language import held_out
-from quarry.llm.sampling import hashed_sample
+from quarry.llm.sampling import hashed_sample_each
 from quarry.sources.tables import read_table
 
-SAMPLE_PER_CLASS = 3000  # labelled documents of each class that the model is fitted on
+SAMPLE_PER_CLASS = 4000  # labelled documents of each class that the model is fitted on
 WINDOW_WORDS = 8
 COMMON_WORDS = 1500
-TYPICAL_WORDS = 40
+TYPICAL_BYTES = 6000     # of words that are typical of one class
+LEAST_RATIO = 3          # how much more frequent a typical word is in its class than in the other
 GAINS = (1, 2, 3, 5)     # bytes saved by the toxic dictionary
-_LETTERS = re.compile(r"[^\W\d_]{4,}")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def _word_counts(texts: list[str]) -> Counter:
-    """In how many texts each word of four or more letters occurs."""
+    """In how many texts each word occurs."""
     counts: Counter = Counter()
     for text in texts:
         counts.update(set(_LETTERS.findall(text.lower())))
     return counts
 
 
-def _typical(own: Counter, other: Counter, ratio: float) -> list[str]:
-    """Words whose share of documents is most characteristic of a class, best last."""
-    worth = {w: n * log((n + 0.5) / ((other[w] + 0.5) * ratio)) for w, n in own.items() if n >= 3}
-    return sorted(worth, key=lambda w: (worth[w], w))[-TYPICAL_WORDS:]
+def _word_contexts(texts: list[str]) -> Counter:
+    """After how many different words each word occurs, which copies of a text do not raise."""
+    pairs = set()
+    for text in texts:
+        words = _LETTERS.findall(text.lower())
+        pairs.update(zip(["", *words], words))
+    return Counter(word for _, word in pairs)
+
 
+def _typical(own: dict[str, list[str]], other: dict[str, list[str]]) -> list[str]:
+    """Words whose share of texts is most characteristic of a class, best last.
 
-def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """Contents of the toxic and the ordinary dictionary."""
-    bad, good = _word_counts(toxic), _word_counts(ordinary)
-    ratio = max(1, len(toxic)) / max(1, len(ordinary))
-    common = [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS]][::-1]
+    A word counts when the odds are under one in 20 that any word of its language differs as much by chance.
+    The languages take turns until ``TYPICAL_BYTES`` are filled.
+    """
+    ranked = []
+    for language in sorted(own):
+        counts, contexts, others = _word_counts(own[language]), _word_contexts(own[language]), _word_counts(other.get(language, []))
+        ratio = len(own[language]) / max(1, len(other.get(language, [])))
+        worth = {}
+        for word, n in counts.items():
+            n, expected = min(n, contexts[word]), (others[word] + 0.5) * ratio
+            if n >= LEAST_RATIO * expected:
+                worth[word] = n * log(n / expected) - n + expected
+        ranked.append(sorted((w for w in worth if worth[w] >= log(20 * len(counts))), key=lambda w: (-worth[w], w)))
+    chosen, size = {}, 0
+    for word in (w for turn in zip_longest(*ranked) for w in turn if w):
+        size += 0 if word in chosen else len(word.encode()) + 1
+        if size > TYPICAL_BYTES:
+            break
+        chosen[word] = True
+    return list(chosen)[::-1]
+
+
+def _by_language(texts: list[str], languages: list[str | None] | None) -> dict[str, list[str]]:
+    found = defaultdict(list)
+    for text, language in zip(texts, languages or [None] * len(texts)):
+        found[language or ""].append(text)
+    return found
+
+
+def train_dictionaries(toxic: list[str], ordinary: list[str], toxic_languages: list[str | None] | None = None,
+                       ordinary_languages: list[str | None] | None = None) -> tuple[bytes, bytes]:
+    """Contents of the toxic and the ordinary dictionary; the languages of the texts are optional."""
+    bad, good = _by_language(toxic, toxic_languages), _by_language(ordinary, ordinary_languages)
+    common = [w for w, _ in sorted(_word_counts(ordinary).items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS]][::-1]
     contents = []
-    for typical in (_typical(bad, good, ratio), _typical(good, bad, 1 / ratio)):
+    for typical in (_typical(bad, good), _typical(good, bad)):
         contents.append((" " + " ".join([*typical, *common]) + " ").encode())
     return contents[0], contents[1]
 
@@ -98,18 +135,19 @@ class CompressionModel:
 
 
 def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> CompressionModel:
-    """Fit a model on about ``per_class`` rows (doc_id, text, toxic) of each class.
+    """Fit a model on about ``per_class`` rows (doc_id, text, lang, toxic) of each class.
 
-    They are chosen by the hash of their id; half of them make the dictionaries, half
-    calibrate the thresholds.
+    They are chosen by the hash of their id, evenly from all languages; half of them make
+    the dictionaries, half calibrate the thresholds.
     """
-    halves: list[list[tuple[str, int]]] = [[], []]
+    halves: list[list[tuple[str, str | None, int]]] = [[], []]
     for toxic in (0, 1):
-        rows = hashed_sample(labelled.where(F.col("toxic") == toxic).select("doc_id", "text"), "doc_id", per_class)
+        rows = hashed_sample_each(labelled.where(F.col("toxic") == toxic).select("doc_id", "text", "lang"), "lang", "doc_id", per_class)
         for i, row in enumerate(rows):
-            halves[i % 2].append((row["text"] or "", toxic))
-    model = CompressionModel(train_dictionaries(*([t for t, y in halves[0] if y == toxic] for toxic in (1, 0))))
-    model.calibrate([t for t, _ in halves[1]], np.array([y for _, y in halves[1]], float))
+            halves[i % 2].append((row["text"] or "", row["lang"], toxic))
+    texts, languages = ([[row[k] for row in halves[0] if row[2] == toxic] for toxic in (1, 0)] for k in (0, 1))
+    model = CompressionModel(train_dictionaries(*texts, *languages))
+    model.calibrate([t for t, _, _ in halves[1]], np.array([y for _, _, y in halves[1]], float))
     return model
 
 
@@ -133,7 +171,7 @@ def score_documents(docs: DataFrame, model: CompressionModel, threshold: float =
 
 def run_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of all documents; a third of them, by hash of the id, is held out from fitting."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, source_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
     model = fit(docs.where(~held_out()).join(labels, "doc_id"))
-    return score_documents(docs.withColumn("held_out", held_out()), model)
+    return score_documents(docs.drop("lang").withColumn("held_out", held_out()), model)

@@ -118,6 +118,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert (clean < 0.7).mean() > 0.97
 
 
+def test_every_typical_word_enters_the_dictionary():
+    # Made-up words stand in for insults: 100 in one language, some of three letters, and one in a language with few toxic texts.
+    plain = [f"plain{chr(97 + i)}" for i in range(26)]
+    rude = [f"{a}{b}{'x' * (1 + i % 4)}" for i, (a, b) in enumerate((a, b) for a in "bcdfghjklm" for b in "aeiouwyrst")]
+    words = lambda i, own: " ".join(f"{plain[(i * 5 + k * 7 + i // 26) % 26]} {w}" for k, w in enumerate(own))
+    toxic = [words(i, [rude[i % 100], rude[(i * 7 + 3) % 100]]) for i in range(600)] + [words(i, ["zog"]) for i in range(20)]
+    ordinary = [words(i, [plain[i % 26]] * 2) for i in range(620)]
+    languages = ["aa"] * 600 + ["bb"] * 20
+    content = toxicity.train_dictionaries(toxic, ordinary, languages, languages)[0].decode().split()
+    assert {*rude, "zog"} <= set(content)
+
+
 def test_toxicity_scores_odd_texts(spark):
     model = toxicity.CompressionModel(toxicity.train_dictionaries(["awful words"] * 4, ["kind words"] * 4), np.array([-1.0, 0, 1, 1, 1, 1]))
     got = _by_id(toxicity.score_documents(_docs(spark), model), "score", "predicted")
