@@ -234,6 +234,27 @@ def marked_blocks(blocks: list[Block]) -> list[tuple[Block, bool]]:
     return marked
 
 
+def marks_article(html: str) -> bool:
+    return any(good for _, good in marked_blocks(blocks_of(html)))
+
+
+def training_pages(pages: DataFrame, about: int = SAMPLE_PAGES) -> list[str]:
+    """Html of about ``about`` pages that mark their article, chosen by the hash of page_id.
+
+    Where few pages of a first sample do, all pages are searched for them.
+    """
+    pages = pages.where("html is not null").select("page_id", F.col("html").cast("string").alias("html"))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([marks_article(html.decode()) for html in texts_of(batch.column("html"))], pa.bool_()))
+
+    chosen = [row["html"] for row in hashed_sample(pages, "page_id", about) if marks_article(row["html"])]
+    if len(chosen) < about // 2:
+        chosen = [row["html"] for row in hashed_sample(pages.mapInArrow(marked, pages.schema), "page_id", about)]
+    return chosen
+
+
 def _laid_out(random: np.random.Generator, own: list[tuple[Block, bool]], others: list[tuple[Block, bool]]) -> list[tuple[Block, bool]]:
     """A page with the article of ``own`` under other markup and furniture made from labelled blocks."""
     pick = lambda options: tuple(options[random.integers(len(options))].split())
@@ -260,12 +281,15 @@ def _laid_out(random: np.random.Generator, own: list[tuple[Block, bool]], others
 
 
 def train(pages: list[str], steps: int = STEPS, seed: int = 1) -> BlockLabeller:
-    """Train on pages as they are and on new layouts of their labelled blocks, by Adam."""
+    """Train on pages as they are and on new layouts of their labelled blocks, by Adam.
+
+    At least one page has to mark its article, or there is nothing to learn from.
+    """
     random = np.random.default_rng(seed)
     marked = [m for m in (marked_blocks(blocks_of(p)) for p in pages) if any(good for _, good in m)]
-    labeller = BlockLabeller(PATH_SIZE + WORD_SIZE + 6)
     if not marked:
-        return labeller
+        raise ValueError("No page marks its article by an element, class or id named article or main, so no labeller can be trained")
+    labeller = BlockLabeller(PATH_SIZE + WORD_SIZE + 6)
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in labeller.weights]
     for step in range(1, steps + 1):
         batch = []
@@ -322,6 +346,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 def run_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
-    chosen = hashed_sample(pages.where("html is not null").select("page_id", "html"), "page_id", SAMPLE_PAGES)
-    labeller = train([row["html"] for row in chosen])
+    if pages.where("trim(html) <> ''").isEmpty():
+        return pages.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars"))
+    labeller = train(training_pages(pages))
     return extract_main_text(pages, labeller).withColumn("n_chars", F.length("text").cast("long"))

@@ -161,6 +161,14 @@ def test_main_text_of_other_markup(spark, labeller):
     assert got[1] == f"First {text}.".replace(" .", " .") + f" Second & {text}." and got[2] == got[3] == ""
 
 
+def test_pages_that_mark_their_article_are_found_and_needed(spark):
+    plain, marked = "<div><p>Some text</p></div>", "<article><p>Some text</p></article>"
+    pages = spark.createDataFrame([(i, marked if i % 1000 == 7 else plain) for i in range(3000)], "page_id long, html string")
+    assert main_text.training_pages(pages, 20) == [marked] * 3
+    with pytest.raises(ValueError, match="marks its article"):
+        main_text.train([plain] * 5)
+
+
 def test_labeller_gradient_is_exact():
     random = np.random.default_rng(0)
     net = main_text.BlockLabeller(5)
