@@ -5,7 +5,8 @@ with MD5. Hubs and the link keep the first load that saw a key; satellites
 add a version only when a key's attributes change from its previous version
 (NULL equal to NULL). Loads are append-only: an existing vault is passed in
 and only new keys and changed versions are returned for appending, so
-re-applying a load adds nothing.
+re-applying a load adds nothing. The stored tables are distributed by hash key,
+so that a load, a report or a key check joins them without a shuffle.
 
 Every step reduces the staged rows to one row per key (and load) with a
 map-side combined aggregation before any window or join runs, so a hot
@@ -14,14 +15,19 @@ business key never holds more rows in a task than it has loads.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import count_if, norm_upper
 from quarry.operators.joins import broadcast_if_small
-from quarry.session import persist, run_folder
+from quarry.operators.quality import QualityError, raise_on_violations, with_problems
+from quarry.plans.checks import sales_rules
+from quarry.session import persist, read_stored, run_folder, shared_root
+from quarry.sources.catalog import BucketedTables
 from quarry.sources.tables import read_table
 
 SEP = "||"
@@ -33,7 +39,14 @@ HUB_PARTS = {
     "segment": ["segment"],
 }
 LINK_KEYS = ["hk_order", "hk_product", "hk_geography", "hk_segment"]
-SAT_ATTRS = ["postal_code", "region", "ship_mode", "sales", "quantity", "discount", "profit"]
+# Parent key and attributes of each satellite.
+SATELLITES = {
+    "s_geography": ("hk_geography", ["postal_code", "region"]),
+    "s_order_shipping": ("hk_order", ["ship_mode"]),
+    "s_sales_metrics": ("link_hash", ["sales", "quantity", "discount", "profit"]),
+}
+# Hash buckets of each stored table; one bucket of the largest table must fit a task.
+BUCKETS = 16
 SAT_TYPES = {"postal_code": "string", "region": "string", "ship_mode": "string",
              "sales": "decimal(25,4)", "quantity": "bigint", "discount": "decimal(5,3)",
              "profit": "decimal(25,3)"}
@@ -65,16 +78,19 @@ def _first_seen(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame
                       F.col("_f.record_source").alias("record_source")))
 
 
+def load_hub(staged: DataFrame, hub: str, existing: DataFrame | None = None) -> DataFrame:
+    """New rows of one hub (hash_key, business_key, load_date_ts, record_source)."""
+    keyed = staged.select(F.col(f"hk_{hub}").alias("hash_key"), _joined(HUB_PARTS[hub]).alias("business_key"),
+                          "load_ts", "row_id", "record_source")
+    rows = _first_seen(keyed, ["hash_key"], ["business_key"])
+    return rows if existing is None else rows.join(existing.select("hash_key"), "hash_key", "left_anti")
+
+
 def load_hubs(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """New hub rows (hub, hash_key, business_key, load_date_ts, record_source)."""
-    keyed = reduce(DataFrame.unionByName, [
-        staged.select(F.lit(hub).alias("hub"), F.col(f"hk_{hub}").alias("hash_key"),
-                      _joined(ps).alias("business_key"), "load_ts", "row_id", "record_source")
-        for hub, ps in HUB_PARTS.items()])
-    hubs = _first_seen(keyed, ["hub", "hash_key"], ["business_key"])
-    if existing is not None:
-        hubs = hubs.join(existing.select("hub", "hash_key"), ["hub", "hash_key"], "left_anti")
-    return hubs
+    """New rows of all hubs, with the hub's name in ``hub``."""
+    return reduce(DataFrame.unionByName, [
+        load_hub(staged, hub, None if existing is None else existing.where(F.col("hub") == hub))
+        .select(F.lit(hub).alias("hub"), "*") for hub in HUB_PARTS])
 
 
 def load_sales_link(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -92,49 +108,42 @@ def _sat_frame(df: DataFrame, name: str) -> DataFrame:
                      "record_source", *cols)
 
 
-def satellite_candidates(staged: DataFrame) -> DataFrame:
-    """One attribute set per satellite key and load."""
-    latest = F.struct("row_id")
-    geo = (staged.groupBy(F.col("hk_geography").alias("hash_key"),
-                          F.col("load_ts").alias("load_date_ts"))
-                 .agg(F.max_by(F.struct("postal_code", "region", "record_source"), latest)
-                      .alias("_r"))
-                 .select("hash_key", "load_date_ts", "_r.*"))
-    ship = (staged.groupBy(F.col("hk_order").alias("hash_key"),
-                           F.col("load_ts").alias("load_date_ts"))
-                  .agg(F.max_by(F.struct("ship_mode", "record_source"), latest).alias("_r"))
-                  .select("hash_key", "load_date_ts", "_r.*"))
-    metrics = (staged.groupBy(F.col("link_hash").alias("hash_key"),
-                              F.col("load_ts").alias("load_date_ts"))
-                     .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
-                          F.max("discount").alias("discount"), F.sum("profit").alias("profit"),
-                          F.min_by("record_source", "row_id").alias("record_source")))
-    return reduce(DataFrame.unionByName, [_sat_frame(geo, "s_geography"),
-                                          _sat_frame(ship, "s_order_shipping"),
-                                          _sat_frame(metrics, "s_sales_metrics")])
+def attribute_sets(staged: DataFrame, satellite: str) -> DataFrame:
+    """One attribute set per key of the satellite and load: hash_key, load_date_ts, record_source, attributes."""
+    parent, attrs = SATELLITES[satellite]
+    groups = staged.groupBy(F.col(parent).alias("hash_key"), F.col("load_ts").alias("load_date_ts"))
+    if satellite == "s_sales_metrics":
+        sets = groups.agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"), F.max("discount").alias("discount"),
+                          F.sum("profit").alias("profit"), F.min_by("record_source", "row_id").alias("record_source"))
+    else:
+        sets = (groups.agg(F.max_by(F.struct(*attrs, "record_source"), "row_id").alias("_r"))
+                .select("hash_key", "load_date_ts", "_r.*"))
+    return sets.select("hash_key", "load_date_ts", "record_source", *[F.col(a).cast(SAT_TYPES[a]).alias(a) for a in attrs])
 
 
-def load_satellites(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """New satellite versions: the first of a key, or one whose attributes changed.
+def load_satellite(staged: DataFrame, satellite: str, existing: DataFrame | None = None) -> DataFrame:
+    """New versions of one satellite: the first of a key, or one whose attributes changed.
 
-    With ``existing``, each key's latest stored version takes part in the
-    comparison but is not returned again.
+    With ``existing``, the stored versions of the staged keys take part in the comparison but are not
+    returned again, so a load can be applied once more at any time.
     """
-    cand = satellite_candidates(staged).withColumn("_new", F.lit(True))
+    new = attribute_sets(staged, satellite)
+    rows = new.withColumn("_new", F.lit(True))
     if existing is not None:
-        stored = (existing.withColumn("_rk", F.row_number().over(
-            Window.partitionBy("satellite", "hash_key").orderBy(F.col("load_date_ts").desc())))
-            .where("_rk = 1").drop("_rk").withColumn("_new", F.lit(False)))
-        cand = cand.join(stored.select("satellite", "hash_key", "load_date_ts"),
-                         ["satellite", "hash_key", "load_date_ts"], "left_anti")
-        cand = cand.unionByName(stored.select(*cand.columns))
-    w = Window.partitionBy("satellite", "hash_key").orderBy("load_date_ts")
-    same = F.lit(True)
-    for c in SAT_ATTRS:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+        stored = existing.select(*new.columns).join(new.select("hash_key").distinct(), "hash_key", "left_semi")
+        rows = (rows.join(stored.select("hash_key", "load_date_ts"), ["hash_key", "load_date_ts"], "left_anti")
+                .unionByName(stored.withColumn("_new", F.lit(False))))
+    w = Window.partitionBy("hash_key").orderBy("load_date_ts")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in SATELLITES[satellite][1]])
     changed = F.lag("load_date_ts").over(w).isNull() | ~same
-    return (cand.withColumn("_keep", changed).where(F.col("_new") & F.col("_keep"))
-                .drop("_new", "_keep"))
+    return rows.withColumn("_keep", changed).where(F.col("_new") & F.col("_keep")).drop("_new", "_keep")
+
+
+def load_satellites(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """New versions of all satellites, with the satellite's name in ``satellite`` and NULL for the others' attributes."""
+    return reduce(DataFrame.unionByName, [
+        _sat_frame(load_satellite(staged, name, None if existing is None else existing.where(F.col("satellite") == name)), name)
+        for name in SATELLITES])
 
 
 def satellite_as_of(versions: DataFrame, hubs: DataFrame, at, satellite: str = "s_geography",
@@ -154,16 +163,26 @@ def satellite_as_of(versions: DataFrame, hubs: DataFrame, at, satellite: str = "
         F.col("_v.valid_to").alias("valid_to"))
 
 
-def _latest(versions: DataFrame, satellite: str, attrs: list[str]) -> DataFrame:
-    sat = versions.where(F.col("satellite") == satellite)
-    return (sat.groupBy("hash_key")
-               .agg(F.max_by(F.struct(*attrs), "load_date_ts").alias("_v"))
-               .select("hash_key", *[F.col(f"_v.{a}").alias(a) for a in attrs]))
+def _in_force(versions: DataFrame, attrs: list[str], times: list[Column]) -> DataFrame:
+    """Per key, the version in force at each of the times, as an array."""
+    version = F.struct(*attrs, F.col("load_date_ts").alias("since"))
+    picks = [F.max_by(version, F.when(F.col("load_date_ts") <= at, F.col("load_date_ts"))) for at in times]
+    return versions.groupBy("hash_key").agg(F.array(*picks).alias("versions"))
 
 
-def vault_sales_view(hubs: DataFrame, link: DataFrame, versions: DataFrame) -> DataFrame:
-    """One flat row per link: hub business-key parts and the latest satellite attributes."""
-    out = link.select("link_hash", *LINK_KEYS)
+def vault_sales_as_of(hubs: DataFrame, link: DataFrame, versions: DataFrame, times: Sequence) -> DataFrame:
+    """The flat sales view as it stood at each of ``times``.
+
+    One row per time (as_of) and link known by then: hub business-key parts, the satellite attributes in
+    force, and since when each version was. Later loads never change the rows of an earlier time. All
+    times are answered by one aggregation per satellite; the link is joined to its metrics first, as
+    both are stored by the same key.
+    """
+    moments = [F.lit(at).cast("timestamp_ntz") for at in times]
+    out = link.select("link_hash", *LINK_KEYS, F.col("load_date_ts").alias("_known"))
+    for name in ("s_sales_metrics", "s_order_shipping", "s_geography"):
+        key, attrs = SATELLITES[name]
+        out = out.join(_in_force(versions.where(F.col("satellite") == name), attrs, moments).toDF(key, name), key, "left")
     for hub, parts in HUB_PARTS.items():
         h = (hubs.where(F.col("hub") == hub)
                  .select(F.col("hash_key").alias(f"hk_{hub}"),
@@ -172,17 +191,24 @@ def vault_sales_view(hubs: DataFrame, link: DataFrame, versions: DataFrame) -> D
         # Small hubs (segments, products) hold few keys that each cover many
         # links; broadcasting them keeps those keys out of a shuffle join.
         out = out.join(broadcast_if_small(h), f"hk_{hub}", "left")
-    ship = _latest(versions, "s_order_shipping", ["ship_mode"]) \
-        .withColumnRenamed("hash_key", "hk_order")
-    geo = _latest(versions, "s_geography", ["postal_code", "region"]) \
-        .withColumnRenamed("hash_key", "hk_geography")
-    metrics = _latest(versions, "s_sales_metrics", ["sales", "quantity", "discount", "profit"]) \
-        .withColumnRenamed("hash_key", "link_hash")
-    out = (out.join(ship, "hk_order", "left").join(geo, "hk_geography", "left")
-              .join(metrics, "link_hash", "left"))
-    return out.select("link_hash", "order_id", "category", "sub_category", "country", "state",
-                      "city", "segment", "ship_mode", "postal_code", "region", "sales",
-                      "quantity", "discount", "profit")
+    at_times = out.select("*", F.posexplode(F.array(*moments)).alias("_i", "as_of")).where(F.col("_known") <= F.col("as_of"))
+
+    def version(name: str, attr: str) -> Column:
+        return F.get(name, F.col("_i"))[attr]
+
+    return at_times.select(
+        "as_of", "link_hash", "order_id", "category", "sub_category", "country", "state", "city", "segment",
+        version("s_order_shipping", "ship_mode").alias("ship_mode"),
+        *[version("s_geography", a).alias(a) for a in SATELLITES["s_geography"][1]],
+        *[version("s_sales_metrics", a).alias(a) for a in SATELLITES["s_sales_metrics"][1]],
+        version("s_order_shipping", "since").alias("shipping_since"), version("s_geography", "since").alias("geography_since"),
+        version("s_sales_metrics", "since").alias("metrics_since"))
+
+
+def vault_sales_view(hubs: DataFrame, link: DataFrame, versions: DataFrame) -> DataFrame:
+    """One flat row per link: hub business-key parts and the latest satellite attributes."""
+    return vault_sales_as_of(hubs, link, versions, ["9999-12-31 00:00:00"]).drop(
+        "as_of", "shipping_since", "geography_since", "metrics_since")
 
 
 def sales_by_segment_region(view: DataFrame) -> DataFrame:
@@ -195,12 +221,6 @@ def sales_by_segment_region(view: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"))
 
 
-def _write_vault_part(df: DataFrame, path: str, key: str, mode: str) -> None:
-    """Clustered by hash key and partitioned by load date, like the vault's DDL asks."""
-    (df.withColumn("load_date", F.to_date("load_date_ts")).repartition(key)
-       .write.mode(mode).partitionBy("load_date").parquet(path))
-
-
 def sales_history(versions: DataFrame) -> DataFrame:
     """Per load time: sales-metric versions written and the sales, quantity and profit they carry.
 
@@ -250,33 +270,114 @@ def shipping_changes(versions: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("orders")))
 
 
-def build_vault(rows: DataFrame, out: str, per_load: bool = False) -> dict[str, DataFrame]:
-    """Load staged lines into hubs, link and satellites under ``out`` and return them.
+def _parents() -> dict[str, list[tuple[str, str]]]:
+    """For the link and each satellite, its key columns and the table that must hold them."""
+    hub_of = {f"hk_{hub}": f"h_{hub}" for hub in HUB_PARTS}
+    return {"l_sales": list(hub_of.items())} | {
+        name: [("hash_key", hub_of.get(key, "l_sales"))] for name, (key, _) in SATELLITES.items()}
+
+
+def _key_of(table: str) -> str:
+    return {"l_sales": "link_hash", "quarantine": "row_key"}.get(table, "hash_key")
 
-    By default all loads present are applied in one pass, which gives exactly
-    the tables that applying them one by one in load order gives (first
-    sightings and change-only versions do not depend on batching). With
-    ``per_load`` each load is appended against the vault written so far, the
-    way a daily job runs.
+
+def load_vault(lines: DataFrame, tables: BucketedTables) -> None:
+    """Append what staged lines add to the eight vault tables.
+
+    All loads present are applied in one pass, which gives exactly the tables that applying them one by
+    one gives: first sightings and change-only versions do not depend on batching. A table that an
+    interrupted run has already written gets nothing twice.
     """
-    spark = rows.sparkSession
-    staged = persist(stage(rows), f"{out}/staging")
-    paths = {"hubs": (f"{out}/hubs", "hash_key"), "link": (f"{out}/l_sales", "link_hash"),
-             "satellites": (f"{out}/satellites", "hash_key")}
-    if per_load:
-        loads = [r.load_ts for r in staged.select("load_ts").distinct().orderBy("load_ts").collect()]
-        batches = [staged.where(F.col("load_ts") == F.lit(ts)) for ts in loads]
-    else:
-        batches = [staged]
-    for i, batch in enumerate(batches):
-        prev = {k: spark.read.parquet(p) for k, (p, _) in paths.items()} if i else {}
-        new = {"hubs": load_hubs(batch, prev.get("hubs")),
-               "link": load_sales_link(batch, prev.get("link")),
-               "satellites": load_satellites(batch, prev.get("satellites"))}
-        for k, df in new.items():
-            path, key = paths[k]
-            _write_vault_part(df, path, key, "append" if i else "overwrite")
-    return {k: spark.read.parquet(p).drop("load_date") for k, (p, _) in paths.items()}
+    staged = persist(stage(lines), f"{run_folder(lines.sparkSession, 'vault-staging')}/lines")
+
+    loads = {**{f"h_{hub}": partial(load_hub, staged, hub) for hub in HUB_PARTS}, "l_sales": partial(load_sales_link, staged),
+             **{name: partial(load_satellite, staged, name) for name in SATELLITES}}
+
+    def append(name: str) -> None:
+        rows = loads[name](tables.read(name))
+        tables.append(name, rows.withColumn("load_date", F.to_date("load_date_ts")), _key_of(name))
+
+    with ThreadPoolExecutor(len(loads)) as pool:  # the tables depend on the staged lines only, so they load side by side
+        list(pool.map(append, loads))
+
+
+def open_vault(tables: BucketedTables) -> dict[str, DataFrame]:
+    """The stored vault: all hubs in one frame, the link, and all satellites in one frame."""
+    return {"hubs": reduce(DataFrame.unionByName, [tables.read(f"h_{hub}").drop("load_date").select(F.lit(hub).alias("hub"), "*")
+                                                   for hub in HUB_PARTS]),
+            "link": tables.read("l_sales").drop("load_date"),
+            "satellites": reduce(DataFrame.unionByName, [_sat_frame(tables.read(name), name) for name in SATELLITES])}
+
+
+def build_vault(rows: DataFrame, out: str, per_load: bool = False, buckets: int = BUCKETS) -> dict[str, DataFrame]:
+    """Load staged lines into the vault under ``out`` and return it; with ``per_load``, one load at a time."""
+    tables = BucketedTables(rows.sparkSession, out, buckets, "load_date")
+    loads = [r.load_ts for r in rows.select("load_ts").distinct().orderBy("load_ts").collect()] if per_load else []
+    for batch in [rows.where(F.col("load_ts") == F.lit(ts)) for ts in loads] or [rows]:
+        load_vault(batch, tables)
+    return open_vault(tables)
+
+
+def missing_parents(tables: BucketedTables, since=None) -> DataFrame:
+    """Per key column of the link and the satellites: keys that their parent table lacks (child, parent, missing).
+
+    ``since`` limits the check to rows loaded from that date on. Satellites and their parents are stored
+    by the same key, so those checks move no rows.
+    """
+    counts = []
+    for child, keys in _parents().items():
+        rows = tables.read(child)
+        rows = rows if since is None else rows.where(F.col("load_date") >= F.lit(since))
+        for key, parent in keys:
+            found = tables.read(parent).select(F.col(_key_of(parent)).alias(key))
+            lost = rows.select(key).distinct().join(found, key, "left_anti").agg(F.count("*").alias("missing"))
+            counts.append(lost.select(F.lit(f"{child}.{key}").alias("child"), F.lit(parent).alias("parent"), "missing"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def build_sales_vault(lines: DataFrame, root: str, strict: bool = False, buckets: int = BUCKETS) -> DataFrame:
+    """Check staged lines, set bad ones aside, load the others into the vault at ``root`` and report each table.
+
+    A line that breaks a rule of ``sales_rules`` goes to the table ``quarantine`` with the rules it
+    breaks; with ``strict`` the job fails before it writes anything. Every key of the link and the
+    satellites must exist in its parent, or the job fails. ``root`` keeps the vault, so that the next
+    loads continue it and a repeated load adds nothing. Returns, per table and load of the input, the
+    rows that the load added (rows_added) and the table's rows after it (total_rows).
+    """
+    spark = lines.sparkSession
+    tables = BucketedTables(spark, root, buckets, "load_date")
+    checked = with_problems(lines, sales_rules(), "failed_rules")
+    if strict and not checked.where(F.size("failed_rules") > 0).isEmpty():
+        raise QualityError("staged lines break the sales rules")
+    names = [*(f"h_{hub}" for hub in HUB_PARTS), "l_sales", *SATELLITES, "quarantine"]
+
+    def row_counts() -> DataFrame:
+        stored = [(name, tables.read(name)) for name in names]
+        counts = [t.groupBy("load_date_ts").agg(F.count("*").alias("n")).select(F.lit(name).alias("table_name"), "*")
+                  for name, t in stored if t is not None]
+        empty = spark.createDataFrame([], "table_name string, load_date_ts timestamp_ntz, n bigint")
+        return persist(reduce(DataFrame.unionByName, counts, empty), f"{run_folder(spark, 'vault-counts')}/rows")
+
+    before = row_counts()
+    # A line is known by all its values, as a row id may be used again by a later load.
+    bad = (checked.where(F.size("failed_rules") > 0).withColumnRenamed("load_ts", "load_date_ts")
+           .withColumn("row_key", F.sha2(F.to_json(F.struct(*[F.col("load_date_ts" if c == "load_ts" else c) for c in lines.columns]),
+                                                   {"ignoreNullFields": "false"}), 256)))
+    stored = tables.read("quarantine")
+    bad = bad if stored is None else bad.join(stored.select("row_key"), "row_key", "left_anti")
+    tables.append("quarantine", bad.withColumn("load_date", F.to_date("load_date_ts")), "row_key")
+    load_vault(checked.where(F.size("failed_rules") == 0).drop("failed_rules"), tables)
+    first = lines.agg(F.to_date(F.min("load_ts"))).first()[0]
+    raise_on_violations(missing_parents(tables, first), "missing")
+    loads = (lines.select(F.col("load_ts").alias("load_date_ts")).distinct()
+             .select(F.explode(F.array(*map(F.lit, names))).alias("table_name"), "load_date_ts"))
+    added = row_counts().join(before.withColumnRenamed("n", "_old"), ["table_name", "load_date_ts"], "left").select(
+        "table_name", "load_date_ts", (F.col("n") - F.coalesce("_old", F.lit(0))).alias("rows_added"))
+    already = before.groupBy("table_name").agg(F.sum("n").alias("_before"))
+    so_far = Window.partitionBy("table_name").orderBy("load_date_ts")
+    return (loads.join(added, ["table_name", "load_date_ts"], "left").join(F.broadcast(already), "table_name", "left")
+            .withColumn("rows_added", F.coalesce("rows_added", F.lit(0)))
+            .withColumn("total_rows", F.coalesce("_before", F.lit(0)) + F.sum("rows_added").over(so_far)).drop("_before"))
 
 
 _STAGE_SQL = """
@@ -344,6 +445,10 @@ SELECT satellite, hash_key, load_date_ts, record_source, postal_code, region, sh
 FROM v WHERE prev_ts IS NULL OR NOT same
 """
 
+_GOOD_LINES = "superstore_rows WHERE NOT coalesce(sales < 0 OR quantity <= 0 OR discount < 0 OR discount > 1, false)"
+_GOOD_HUBS_SQL, _GOOD_LINK_SQL, _GOOD_SATELLITES_SQL = (
+    sql.replace("FROM superstore_rows", f"FROM {_GOOD_LINES}") for sql in (LOAD_HUBS_SQL, LOAD_SALES_LINK_SQL, LOAD_SATELLITES_SQL))
+
 SATELLITE_AS_OF_SQL = """
 WITH sat AS (""" + LOAD_SATELLITES_SQL + """),
 g AS (SELECT *, lead(load_date_ts) OVER (PARTITION BY hash_key ORDER BY load_date_ts) AS valid_to
@@ -377,6 +482,44 @@ LEFT JOIN latest sg ON sg.satellite = 's_geography' AND sg.hash_key = l.hk_geogr
 LEFT JOIN latest sm ON sm.satellite = 's_sales_metrics' AND sm.hash_key = l.link_hash
 """
 
+VAULT_SALES_AS_OF_SQL = """
+WITH sat AS (""" + LOAD_SATELLITES_SQL + """),
+link AS (""" + LOAD_SALES_LINK_SQL + """),
+hubs AS (""" + LOAD_HUBS_SQL + """),
+times AS (SELECT unnest([TIMESTAMP '2024-03-01 00:00:00', TIMESTAMP '2024-05-01 00:00:00']) AS as_of),
+v AS (SELECT t.as_of, s.* FROM times t JOIN sat s ON s.load_date_ts <= t.as_of
+      QUALIFY row_number() OVER (PARTITION BY t.as_of, satellite, hash_key ORDER BY load_date_ts DESC) = 1),
+hp AS (SELECT hub, hash_key, business_key, string_split(business_key, '||') AS p FROM hubs)
+SELECT t.as_of, l.link_hash, ho.business_key AS order_id, hp.p[1] AS category, hp.p[2] AS sub_category,
+       hg.p[1] AS country, hg.p[2] AS state, hg.p[3] AS city, hs.business_key AS segment,
+       so.ship_mode, sg.postal_code, sg.region, sm.sales, sm.quantity, sm.discount, sm.profit,
+       so.load_date_ts AS shipping_since, sg.load_date_ts AS geography_since, sm.load_date_ts AS metrics_since
+FROM times t JOIN link l ON l.load_date_ts <= t.as_of
+LEFT JOIN hp ho ON ho.hub = 'order' AND ho.hash_key = l.hk_order
+LEFT JOIN hp ON hp.hub = 'product' AND hp.hash_key = l.hk_product
+LEFT JOIN hp hg ON hg.hub = 'geography' AND hg.hash_key = l.hk_geography
+LEFT JOIN hp hs ON hs.hub = 'segment' AND hs.hash_key = l.hk_segment
+LEFT JOIN v so ON so.as_of = t.as_of AND so.satellite = 's_order_shipping' AND so.hash_key = l.hk_order
+LEFT JOIN v sg ON sg.as_of = t.as_of AND sg.satellite = 's_geography' AND sg.hash_key = l.hk_geography
+LEFT JOIN v sm ON sm.as_of = t.as_of AND sm.satellite = 's_sales_metrics' AND sm.hash_key = l.link_hash
+"""
+
+# Without the lines that break a rule, per table and load: rows the load added and rows after it.
+BUILD_SALES_VAULT_SQL = """
+WITH lines AS (SELECT *, sales < 0 OR quantity <= 0 OR discount < 0 OR discount > 1 AS bad FROM superstore_rows),
+loads AS (SELECT DISTINCT load_ts FROM lines),
+added AS (
+  SELECT 'h_' || hub AS name, load_date_ts AS ts, count(*) AS n FROM (""" + _GOOD_HUBS_SQL + """) h GROUP BY ALL
+  UNION ALL SELECT 'l_sales', load_date_ts, count(*) FROM (""" + _GOOD_LINK_SQL + """) l GROUP BY ALL
+  UNION ALL SELECT satellite, load_date_ts, count(*) FROM (""" + _GOOD_SATELLITES_SQL + """) s GROUP BY ALL
+  UNION ALL SELECT 'quarantine', load_ts, count(*) FROM lines WHERE bad GROUP BY ALL),
+names AS (SELECT unnest(['h_order', 'h_product', 'h_geography', 'h_segment', 'l_sales', 's_geography',
+                         's_order_shipping', 's_sales_metrics', 'quarantine']) AS name)
+SELECT n.name AS table_name, l.load_ts AS load_date_ts, coalesce(a.n, 0) AS rows_added,
+       CAST(sum(coalesce(a.n, 0)) OVER (PARTITION BY n.name ORDER BY l.load_ts) AS BIGINT) AS total_rows
+FROM names n CROSS JOIN loads l LEFT JOIN added a ON a.name = n.name AND a.ts = l.load_ts
+"""
+
 VAULT_SALES_HISTORY_SQL = """
 SELECT load_date_ts, count(*) AS versions, CAST(sum(sales) AS DECIMAL(35,4)) AS sales,
        sum(quantity) AS quantity, CAST(sum(profit) AS DECIMAL(35,3)) AS profit
@@ -416,45 +559,65 @@ FROM (""" + VAULT_SALES_VIEW_SQL + """) v GROUP BY 1, 2, 3
 
 # ---------------------------------------------------------------- jobs
 
-def _vault(spark: SparkSession, src: str, job: str) -> dict[str, DataFrame]:
-    return build_vault(read_table(spark, src, "superstore_rows"), run_folder(spark, job))
+def stored_vault(spark: SparkSession, src: str) -> dict[str, DataFrame]:
+    """The vault of the staged lines in ``src``, loaded once and then read by every report.
+
+    It is found by a fingerprint of the lines, so changed lines get a vault of their own.
+    """
+    lines = read_table(spark, src, "superstore_rows")
+    found = lines.agg(F.count("*"), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))).first()
+    entry = f"{shared_root(spark)}/quarry-vaults/{found[0]}-{found[1]}"
+    listed = read_stored(spark, entry)
+    if listed is None:
+        folder = run_folder(spark, "sales-vault")
+        load_vault(lines, BucketedTables(spark, folder, BUCKETS, "load_date"))
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("ignore").parquet(entry)
+        listed = read_stored(spark, entry)
+    return open_vault(BucketedTables(spark, listed.first()["folder"], BUCKETS, "load_date"))
+
+
+def run_build_sales_vault(spark: SparkSession, src: str) -> DataFrame:
+    """The whole vault job over all staged lines."""
+    return build_sales_vault(read_table(spark, src, "superstore_rows"), f"{run_folder(spark, 'build_sales_vault')}/vault")
 
 
 def run_load_hubs(spark: SparkSession, src: str) -> DataFrame:
-    return _vault(spark, src, "load_hubs")["hubs"]
+    return stored_vault(spark, src)["hubs"]
 
 
 def run_load_sales_link(spark: SparkSession, src: str) -> DataFrame:
-    return _vault(spark, src, "load_sales_link")["link"]
+    return stored_vault(spark, src)["link"]
 
 
 def run_load_satellites(spark: SparkSession, src: str) -> DataFrame:
-    return _vault(spark, src, "load_satellites")["satellites"]
+    return stored_vault(spark, src)["satellites"]
 
 
 def run_satellite_as_of(spark: SparkSession, src: str, at: str = "2024-05-01 00:00:00") -> DataFrame:
-    v = _vault(spark, src, "satellite_as_of")
+    v = stored_vault(spark, src)
     return satellite_as_of(v["satellites"], v["hubs"], at)
 
 
 def run_vault_sales_view(spark: SparkSession, src: str) -> DataFrame:
-    v = _vault(spark, src, "vault_sales_view")
-    return vault_sales_view(v["hubs"], v["link"], v["satellites"])
+    return vault_sales_view(*stored_vault(spark, src).values())
+
+
+def run_vault_sales_as_of(spark: SparkSession, src: str,
+                          times: Sequence = ("2024-03-01 00:00:00", "2024-05-01 00:00:00")) -> DataFrame:
+    return vault_sales_as_of(*stored_vault(spark, src).values(), times=times)
 
 
 def run_vault_sales_by_segment_region(spark: SparkSession, src: str) -> DataFrame:
-    v = _vault(spark, src, "vault_sales_by_segment_region")
-    return sales_by_segment_region(vault_sales_view(v["hubs"], v["link"], v["satellites"]))
+    return sales_by_segment_region(run_vault_sales_view(spark, src))
 
 
 def run_vault_sales_history(spark: SparkSession, src: str) -> DataFrame:
-    return sales_history(_vault(spark, src, "vault_sales_history")["satellites"])
+    return sales_history(stored_vault(spark, src)["satellites"])
 
 
 def run_vault_link_churn(spark: SparkSession, src: str) -> DataFrame:
-    v = _vault(spark, src, "vault_link_churn")
-    return link_churn(v["hubs"], v["link"], v["satellites"])
+    return link_churn(*stored_vault(spark, src).values())
 
 
 def run_order_shipping_changes(spark: SparkSession, src: str) -> DataFrame:
-    return shipping_changes(_vault(spark, src, "order_shipping_changes")["satellites"])
+    return shipping_changes(stored_vault(spark, src)["satellites"])
