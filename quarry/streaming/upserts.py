@@ -1,60 +1,31 @@
 """Keeping a keyed table current from a stream, across restarts and replayed micro-batches.
 
-A streaming aggregation keeps, in Spark's state store, the latest row of
-every key (``max_by`` over the ordering columns). Each micro-batch emits the
-keys it touched with their latest row, and those rows are written as that
-batch's slice of an append-only change log (a replayed batch rewrites its own
-slice with the same rows). An older document never replaces a newer one and
-late rows are applied whenever they arrive. The table is the latest change
-per key; ``compact`` rewrites it as one row per key.
-
-Per micro-batch the work is proportional to the batch, not to the table.
+Every micro-batch is merged into a ``KeyedTable``, which rewrites only the buckets that the batch
+touches. The stream itself keeps no state, so nothing in the state store grows with the table. An
+older row never replaces a newer one, and late rows are applied whenever they arrive. A batch that
+is replayed after a restart has been counted by the table already and changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quarry.operators.dedup import latest_per_key
+from quarry.sources.keyed import KeyedTable
 
 
-def latest_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Streaming aggregate holding the latest row of each key (greatest ``order``, NULL lowest)."""
-    keys = list(keys)
-    rest = [c for c in stream.columns if c not in keys]
-    latest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
-    return (stream.groupBy(*keys).agg(latest.alias("_row"))
-                  .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
-
-
-def upsert_stream(stream: DataFrame, changes: str, checkpoint: str, keys: Sequence[str],
-                  order: Sequence[str],
+def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, order: Sequence[str],
                   prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Run the upsert over what the stream holds, logging each batch's changes, then stop."""
+    """Merge what the stream holds into ``table``, batch by batch, then stop.
+
+    Per key the row with the greatest ``order`` wins. ``checkpoint`` names the source of the batches: a
+    stream that starts with a fresh checkpoint is a new source.
+    """
     rows = prepare(stream) if prepare else stream
-    columns = rows.columns
 
-    def log_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, order, checkpoint, batch_id)
 
-    query = (latest_rows(rows, keys, order).writeStream.outputMode("update")
-             .foreachBatch(log_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-def current_table(spark: SparkSession, changes: str, schema: str, keys: Sequence[str],
-                  order: Sequence[str]) -> DataFrame:
-    """The table as of the last committed batch: the latest change of every key."""
-    log = spark.read.schema(schema).option("basePath", changes).parquet(f"{changes}/batch=*")
-    return latest_per_key(log, keys, order)
-
-
-def compact(spark: SparkSession, changes: str, schema: str, keys: Sequence[str],
-            order: Sequence[str], out: str) -> DataFrame:
-    """Write the current table as one row per key to ``out`` and return it."""
-    current_table(spark, changes, schema, keys, order).write.mode("overwrite").parquet(out)
-    return spark.read.schema(schema).parquet(out)
