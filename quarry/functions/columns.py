@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -81,6 +81,24 @@ def seeded_order_key(seed: int, key: str | Column) -> Column:
 
 
 def is_one_object(text: str | Column) -> Column:
-    """Whether a text is one JSON object with nothing after it (parsers stop at its end)."""
+    """Whether a text is one JSON object with nothing after it.
+
+    Parsers stop where a value ends. So the text is put in a list, alone and before another element: both
+    lengths are only right if the text closes nothing but itself.
+    """
     text = col(text)
-    return text.rlike("\\}\\s*\\z") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return text.rlike(r"\A\s*\{") & text.rlike(r"\}\s*\z") & (alone == 1) & (followed == 2)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a key, which is valid; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def mean_of_cents(amount: str | Column) -> Column:
+    """Exact mean of amounts in whole cents, rounded half away from zero to two decimals; an aggregate."""
+    cents, n = F.sum((col(amount) * 100).cast("decimal(38,0)")), F.count(col(amount))
+    whole = F.call_function("div", 2 * F.abs(cents) + n, F.nullif(2 * n, F.lit(0)))
+    return (F.signum(cents).cast("decimal(1,0)") * whole.cast("decimal(19,0)") / 100).cast("decimal(19,2)")

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import count_if, is_one_object
+from quarry.functions.columns import allow_repeated_keys, count_if, is_one_object
 from quarry.operators.sequence import with_position
-from quarry.session import persist, run_folder
+from quarry.session import persist, read_stored, run_folder
 from quarry.sources.tables import read_table
 
 PREDICT_ENDPOINTS = ["/predict", "/predict/"]
@@ -50,6 +50,7 @@ def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
     Each step is its own projection so the parsed value, the feature list and
     its schema are computed once per row and then reused.
     """
+    allow_repeated_keys(df.sparkSession)
     text = F.col(payload)
     parsed = df.withColumn("_v", F.when(is_one_object(text), F.try_parse_json(text)))
     parsed = parsed.withColumns({
@@ -292,11 +293,8 @@ def append_predictions(requests: DataFrame, log_path: str,
     same requests appends nothing. Returns the rows appended.
     """
     spark = requests.sparkSession
-    try:
-        logged = spark.read.parquet(log_path)
-        top = logged.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    except Exception:  # no log written yet
-        logged, top = None, 0
+    logged = read_stored(spark, log_path)
+    top = 0 if logged is None else logged.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     new = persist(prediction_log(requests, high_water=top, now=now, logged=logged),
                   f"{log_path}_staging/{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}")
     new.write.mode("append").parquet(log_path)

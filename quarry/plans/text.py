@@ -17,6 +17,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quarry.functions.columns import count_if, seeded_order_key
 from quarry.operators.joins import broadcast_if_small
@@ -61,14 +62,18 @@ def encode_text_pairs(pairs: DataFrame, vocab: DataFrame, max_in: int = 224, max
                       key: str = "doc_id") -> DataFrame:
     """Fixed-length input ids with attention mask from ``text`` and label ids from ``summary``.
 
+    Either column may hold a text or, where it has been split already, an array of tokens.
     Text and summary tokens go through one explode, one vocabulary join and
     one grouping per pair; each side keeps only the tokens that fit.
     """
+    def tokens_in(name: str) -> Column:
+        return F.coalesce(name, F.array().cast("array<string>")) if isinstance(pairs.schema[name].dataType, ArrayType) else tokens(name)
+
     sides = F.concat(
-        F.transform(F.slice(tokens("text"), 1, max_in - 2),
+        F.transform(F.slice(tokens_in("text"), 1, max_in - 2),
                     lambda t, i: F.struct(F.lit(0).alias("side"), i.alias("pos"),
                                           t.alias("token"))),
-        F.transform(F.slice(tokens("summary"), 1, max_out - 2),
+        F.transform(F.slice(tokens_in("summary"), 1, max_out - 2),
                     lambda t, i: F.struct(F.lit(1).alias("side"), i.alias("pos"),
                                           t.alias("token"))))
     # Common tokens would make a shuffle join on token skewed; the vocabulary

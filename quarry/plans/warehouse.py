@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import count_if, hours_between, minutes_between
+from quarry.functions.columns import count_if, hours_between, mean_of_cents, minutes_between
 from quarry.operators.dedup import latest_per_key
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
@@ -138,11 +138,8 @@ def product_price_mart(prices: DataFrame, now: dt.datetime | None = None) -> Dat
     """Per currency as stored: mean/min/max current price and products by change count."""
     n = F.size("price_changes")
     has = F.col("price_changes").isNotNull()
-    # Prices are positive whole cents, so adding half the divisor rounds the exact mean once.
-    cents, priced = F.sum((F.col("current_price") * 100).cast("decimal(38,0)")), F.count("current_price")
-    mean = F.floor(F.try_divide(2 * cents + priced, 2 * priced)).cast("decimal(12,0)") / 100
     return (prices.groupBy("currency")
-            .agg(mean.cast("decimal(10,2)").alias("avg_price"),
+            .agg(mean_of_cents("current_price").cast("decimal(10,2)").alias("avg_price"),
                  F.min("current_price").alias("min_price"),
                  F.max("current_price").alias("max_price"),
                  F.struct(count_if(has & (n < 3)).alias("low"),

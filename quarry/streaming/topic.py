@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions.columns import is_one_object
+from quarry.functions.columns import allow_repeated_keys, is_one_object
 from quarry.sources.files import TIMESTAMP_FORMAT, write_or_mark_empty
 
 # Columns of a Kafka record as Spark's Kafka source presents them.
@@ -91,6 +91,7 @@ def decode_rows(landed: DataFrame, schema: StructType | str) -> tuple[DataFrame,
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
+    allow_repeated_keys(landed.sparkSession)
     parsed = landed.withColumn("_fields", F.when(is_one_object(F.col("value")), F.try_variant_get(
         F.try_parse_json("value"), "$", "map<string,variant>")))
     parsed = parsed.withColumn("_row", F.from_json("value", schema, JSON_OPTIONS))
