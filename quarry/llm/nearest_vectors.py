@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
-DIRECTIONS = 96          # at most 255
-COLLISIONS = 60        # windows a vector must be found in to be verified
+DIRECTIONS = 72
+COLLISIONS = 35        # windows a vector must be found in to be verified
 FIRST_WIDTH = 0.9      # half width of the first windows, in standard deviations of a projection
-WIDENING = 1.07
-VERIFIED_SHARE = 0.1   # windows widen until this share of a block is verified,
+WIDENING = 1.15
+VERIFIED_SHARE = 0.12  # windows widen until this share of a block is verified,
 VERIFIED_LEAST = 400   # but at least so many vectors
 BLOCK_ROWS = 8192
 
@@ -41,11 +41,8 @@ class CollisionIndex:
         levelled = np.column_stack([self.vectors, np.sqrt(np.maximum(self.radius ** 2 - squares, 0))])
         self.directions = np.random.default_rng(5).standard_normal((levelled.shape[1], DIRECTIONS))
         placed = levelled @ self.directions
-        self.sorted = np.sort(placed, axis=0).T.copy()
-        # Place of every vector in each sorted array: a window holds the vectors placed between its ends.
-        self.places = np.empty(placed.T.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self.places, np.argsort(placed, axis=0).T, np.arange(len(ids))[None], axis=1)
-        self.offsets, self.inside = np.empty_like(self.places), np.empty(self.places.shape, bool)
+        self.order = np.argsort(placed, axis=0).T.copy()  # of the vectors along each direction
+        self.sorted = np.take_along_axis(placed.T, self.order, axis=1)
         self.width = FIRST_WIDTH * placed.std(axis=0).max() or 1.0
 
     def candidates(self, query: np.ndarray) -> np.ndarray:
@@ -55,16 +52,16 @@ class CollisionIndex:
         if wanted == count:
             return np.arange(count)
         centre = np.append(query * (self.radius / np.sqrt((query ** 2).sum())), 0) @ self.directions
-        width = self.width
+        low = high = [int(s.searchsorted(c)) for s, c in zip(self.sorted, centre)]
+        found, width = np.zeros(count, np.int64), self.width
         while True:
-            ends = np.array([s.searchsorted((c - width, c + width)) for s, c in zip(self.sorted, centre)])
-            low, size = (e.astype(self.places.dtype) for e in (ends[:, :1], ends[:, 1:] - ends[:, :1]))
-            np.subtract(self.places, low, out=self.offsets)  # places before the window wrap round to large numbers
-            np.less(self.offsets, size, out=self.inside)
-            found = np.add.reduce(self.inside.view(np.uint8), axis=0, dtype=np.uint8)
+            ends = [s.searchsorted((c - width, c + width)).tolist() for s, c in zip(self.sorted, centre)]
+            entered = [part for rows, (start, end), l, h in zip(self.order, ends, low, high) for part in (rows[start:l], rows[h:end])]
+            found += np.bincount(np.concatenate(entered), minlength=count)  # only vectors that a wider window adds
             hits = np.flatnonzero(found >= COLLISIONS)
             if len(hits) >= wanted:
                 return hits
+            low, high = zip(*ends)
             width *= WIDENING
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

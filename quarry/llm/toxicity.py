@@ -77,11 +77,23 @@ def _typical(own: dict[str, list[str]], other: dict[str, list[str]]) -> list[str
     return list(chosen)[::-1]
 
 
+def _without_copies(texts: list[str]) -> list[str]:
+    """The texts that are not mostly made of five-word passages of earlier ones, so that copies are no evidence."""
+    seen, kept = set(), []
+    for text in texts:
+        words = text.lower().split()
+        passages = {hash(tuple(words[i:i + 5])) for i in range(max(1, len(words) - 4))}
+        if 2 * len(passages & seen) <= len(passages):
+            kept.append(text)
+        seen |= passages
+    return kept
+
+
 def _by_language(texts: list[str], languages: list[str | None] | None) -> dict[str, list[str]]:
     found = defaultdict(list)
     for text, language in zip(texts, languages or [None] * len(texts)):
         found[language or ""].append(text)
-    return found
+    return {language: _without_copies(own) for language, own in found.items()}
 
 
 def train_dictionaries(toxic: list[str], ordinary: list[str], toxic_languages: list[str | None] | None = None,
@@ -120,13 +132,17 @@ class CompressionModel:
         return np.log1p([np.e - 1, len(gains), *((gained >= least).sum() for least in GAINS)])
 
     def calibrate(self, texts: list[str], toxic: np.ndarray) -> None:
-        """Fit logistic weights to labelled texts by Newton steps with a small ridge."""
+        """Fit logistic weights to labelled texts by Newton steps with a small ridge.
+
+        A class counts by the root of its size, so that a rare one is not missed and the other not accused.
+        """
         rows = np.array([self.features(t) for t in texts]).reshape(len(texts), len(GAINS) + 2)
         weights = np.zeros(rows.shape[1])
+        worth = (len(toxic) / np.maximum(1, 2 * np.where(toxic == 1, toxic.sum(), (1 - toxic).sum()))) ** 0.5
         for _ in range(25):
             share = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-            slope = rows.T @ (toxic - share) - 0.1 * weights
-            curve = (rows * (share * (1 - share))[:, None]).T @ rows + 0.1 * np.eye(len(weights))
+            slope = rows.T @ (worth * (toxic - share)) - 0.1 * weights
+            curve = (rows * (worth * share * (1 - share))[:, None]).T @ rows + 0.1 * np.eye(len(weights))
             weights += np.linalg.solve(curve, slope)
         self.weights = weights
 
@@ -134,17 +150,23 @@ class CompressionModel:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights, -30, 30))))
 
 
-def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> CompressionModel:
-    """Fit a model on about ``per_class`` rows (doc_id, text, lang, toxic) of each class.
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> CompressionModel:
+    """Fit a model on about ``per_class`` documents (doc_id, text, lang) of each class in ``labels`` (doc_id, toxic).
 
     They are chosen by the hash of their id, evenly from all languages; half of them make
-    the dictionaries, half calibrate the thresholds.
+    the dictionaries, half calibrate the thresholds. Only ids are joined with the labels. The texts of
+    the chosen documents are then picked out of a scan, so no text is shuffled.
     """
-    halves: list[list[tuple[str, str | None, int]]] = [[], []]
+    labelled = docs.select("doc_id", "lang").join(labels, "doc_id")
+    halves_of: dict[object, tuple[int, int]] = {}
     for toxic in (0, 1):
-        rows = hashed_sample_each(labelled.where(F.col("toxic") == toxic).select("doc_id", "text", "lang"), "lang", "doc_id", per_class)
-        for i, row in enumerate(rows):
-            halves[i % 2].append((row["text"] or "", row["lang"], toxic))
+        rows = hashed_sample_each(labelled.where(F.col("toxic") == toxic).select("doc_id", "lang"), "lang", "doc_id", per_class)
+        halves_of |= {row["doc_id"]: (i % 2, toxic) for i, row in enumerate(rows)}
+    chosen = docs.sparkSession.createDataFrame([(i,) for i in halves_of], docs.select("doc_id").schema)
+    halves: list[list[tuple[str, str | None, int]]] = [[], []]
+    for row in sorted(docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", "lang").collect(), key=str):
+        half, toxic = halves_of[row["doc_id"]]
+        halves[half].append((row["text"] or "", row["lang"], toxic))
     texts, languages = ([[row[k] for row in halves[0] if row[2] == toxic] for toxic in (1, 0)] for k in (0, 1))
     model = CompressionModel(train_dictionaries(*texts, *languages))
     model.calibrate([t for t, _, _ in halves[1]], np.array([y for _, _, y in halves[1]], float))
@@ -173,5 +195,5 @@ def run_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of all documents; a third of them, by hash of the id, is held out from fitting."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, source_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
-    model = fit(docs.where(~held_out()).join(labels, "doc_id"))
+    model = fit(docs.where(~held_out()), labels)
     return score_documents(docs.drop("lang").withColumn("held_out", held_out()), model)
