@@ -17,6 +17,8 @@ from quarry.functions.columns import allow_repeated_keys, count_if, is_one_objec
 from quarry.operators.sequence import with_position
 from quarry.session import persist, read_stored, run_folder
 from quarry.sources.tables import read_table
+from quarry.streaming.schemas import message_schema, path_report, with_paths
+from quarry.streaming.topic import JSON_OPTIONS
 
 PREDICT_ENDPOINTS = ["/predict", "/predict/"]
 # Latency histogram bucket bounds of the service, in seconds (the last is +Inf).
@@ -265,6 +267,17 @@ def run_decode_messages(spark: SparkSession, src: str) -> DataFrame:
     return decoded.drop("payload")
 
 
+def run_infer_message_schema(spark: SparkSession, src: str) -> DataFrame:
+    """Report the fields of all payloads; write the valid ones by their common schema and set the others aside."""
+    out = run_folder(spark, "infer_message_schema")
+    payloads = one_per_request(_requests(spark, src).select("request_id", "payload"))
+    messages = persist(with_paths(payloads, "payload"), f"{out}/paths")
+    message = F.from_json("payload", message_schema(messages), JSON_OPTIONS).alias("message")
+    messages.where("_paths is not null").select("request_id", message).write.parquet(f"{out}/decoded")
+    messages.where("_paths is null").drop("_paths").write.parquet(f"{out}/invalid")
+    return path_report(messages)
+
+
 def run_score_requests(spark: SparkSession, src: str) -> DataFrame:
     return score_requests(_requests(spark, src))
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from quarry.functions.columns import allow_repeated_keys, is_one_object
 from quarry.sources.files import TIMESTAMP_FORMAT, write_or_mark_empty
+from quarry.streaming.schemas import message_schema, with_paths
 
 # Columns of a Kafka record as Spark's Kafka source presents them.
 TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
@@ -84,11 +85,14 @@ def drain_topic(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     return stream.sparkSession.read.schema("partition int, offset bigint, value string").parquet(out)
 
 
-def decode_rows(landed: DataFrame, schema: StructType | str) -> tuple[DataFrame, DataFrame]:
+def decode_rows(landed: DataFrame, schema: StructType | str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse JSON message texts into ``schema``; returns (rows, undecodable messages).
 
-    A message with a field that is present but does not convert is undecodable as a whole.
+    A message with a field that is present but does not convert is undecodable as a whole. Without a
+    schema, the one that fits all valid messages is found first.
     """
+    if schema is None:
+        schema = message_schema(with_paths(landed.select("value"), "value"))
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     allow_repeated_keys(landed.sparkSession)
