@@ -30,7 +30,7 @@ def test_messages_decode_without_a_schema(spark):
     good, bad = decode_rows(_landed(spark, MESSAGES[:5] + ['{"a": 4', '{"f": 1.5, "big": 12345678901}']))
     assert bad.count() == 1
     assert sorted(r.a for r in good.collect() if r.a is not None) == [1, 3] and good.count() == 6
-    assert good.where("b is not null").selectExpr("b.c[0]", "b.d").collect() == [("1", None), (None, "x"), ("[true]", None)]
+    assert good.where("b is not null").selectExpr("get(b.c, 0)", "b.d").collect() == [("1", None), (None, "x"), ("[true]", None)]
     assert {name: dict(good.dtypes)[name] for name in ("a", "big", "f", "E")} == {"a": "bigint", "big": "bigint", "f": "double", "E": "string"}
     with pytest.raises(ValueError):
         message_schema(with_paths(_landed(spark, MESSAGES), "value"), most_paths=3)
