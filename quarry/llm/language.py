@@ -123,11 +123,15 @@ def detect_languages(docs: DataFrame, model: LanguageModel, with_text: bool = Fa
     """Add lang_pred, score (share of the words' bytes in that language) and spans.
 
     ``spans`` lists language, first word and number of words. A text that is NULL or has no
-    letter is ``und`` with score 0 and no spans. The text is carried on only ``with_text``.
+    letter is ``und`` with score 0 and no spans, as is every text when the model has learned no
+    language. The text is carried on only ``with_text``.
     """
     others = [f for f in docs.schema if f.name not in ("lang_pred", "score", "spans") and (with_text or f.name != "text")]
     kind = pa.list_(pa.struct([("lang", pa.string()), ("word", pa.int64()), ("words", pa.int64())]))
     names = model.languages
+    if not names:
+        return docs.select(*(f"`{f.name}`" for f in others), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.array().cast("array<struct<lang: string, word: long, words: long>>").alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

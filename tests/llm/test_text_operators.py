@@ -110,6 +110,12 @@ def test_language_spans_and_odd_texts(spark):
     assert [got[i][0] for i in (1, 2, 3)] == ["und"] * 3 and got[4][0] in ("aa", "bb")
 
 
+def test_no_language_can_be_learned(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "xx")], "doc_id long, text string, lang string")
+    assert _by_id(language.detect_languages(docs, language.fit(docs)), "lang_pred", "score", "spans") == {1: ("und", 0.0, []), 2: ("und", 0.0, [])}
+    assert language.keep_known_languages(docs).count() == 0
+
+
 def test_toxicity_on_held_out_documents(spark):
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
     rows = toxicity.run_toxicity(spark, data_dir("sf0.1")).where("held_out").join(labels, "doc_id").select("score", "toxic").collect()
