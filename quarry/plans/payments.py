@@ -11,7 +11,7 @@ user is reduced on every executor before the shuffle.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import count_if, exact_mean, norm_lower, norm_upper
@@ -84,17 +84,18 @@ def load_transactions(raw: DataFrame, out: str) -> DataFrame:
 
     Returns every deduplicated row with its problems, read back from storage.
     """
-    loaded = persist(clean_transactions(raw), f"{out}/loaded")
+    # Rows are counted while they are written, so no table is read again for the report.
+    read, kept = Observation("rows read"), Observation("rows kept")
+    counted = clean_transactions(raw.observe(read, F.count(F.lit(1)).alias("n"))).observe(
+        kept, F.count(F.lit(1)).alias("n"), count_if(F.size("problems") == 0).alias("clean"))
+    loaded = persist(counted, f"{out}/loaded")
     clean, quarantine = split_clean(loaded)
     clean.write.mode("overwrite").parquet(f"{out}/transactions")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    rows_read = raw.count()
-    kept = loaded.agg(F.count(F.lit(1)).alias("rows_kept"),
-                      count_if(F.size("problems") == 0).alias("clean_rows"),
-                      count_if(F.size("problems") > 0).alias("quarantined_rows"))
-    report = kept.select(F.lit(rows_read).alias("rows_read"), "rows_kept", "clean_rows",
-                         "quarantined_rows",
-                         (F.lit(rows_read) - F.col("rows_kept")).alias("repeats_dropped"))
+    rows, good = kept.get["n"], kept.get["clean"]
+    report = raw.sparkSession.createDataFrame(
+        [(read.get["n"], rows, good, rows - good, read.get["n"] - rows)],
+        "rows_read bigint, rows_kept bigint, clean_rows bigint, quarantined_rows bigint, repeats_dropped bigint")
     report.write.mode("overwrite").parquet(f"{out}/load_report")
     return loaded
 
