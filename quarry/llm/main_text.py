@@ -31,8 +31,10 @@ from quarry.sources.tables import read_table
 SAMPLE_PAGES = 400
 PATH_SIZE, WORD_SIZE, HIDDEN = 48, 16, 24
 STEPS, BATCH, RATE = 260, 48, 0.01
+TRAINED_BLOCKS = 80  # of each page that the network learns from; pages are labelled whole
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
+# Only a quote after an equals sign opens a value, in which > is ordinary text.
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW = {"script", "style", "noscript", "template", "svg", "textarea", "title", "iframe"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -127,13 +129,13 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """One row per block: hashed path, hashed first and last words, and measures of length, links and place."""
+    """One row per block: hashed path, mean of the hashed words, and measures of length, links and place."""
     rows = np.zeros((len(blocks), PATH_SIZE + WORD_SIZE + 6), np.float32)
     for i, (path, text, links) in enumerate(blocks):
         count = text.count(" ") + 1
-        few = text.split(" ", 6)[:6]
+        words = text.split(" ")
         rows[i, :PATH_SIZE] = _path_vector(path)
-        rows[i, PATH_SIZE:PATH_SIZE + WORD_SIZE] = sum(_vector(w.lower().strip(".,:;!?"), WORD_SIZE) for w in few) / len(few)
+        rows[i, PATH_SIZE:PATH_SIZE + WORD_SIZE] = sum(_vector(w.lower().strip(".,:;!?"), WORD_SIZE) for w in words) / len(words)
         rows[i, -6:] = (np.log1p(count) / 4, links, text[-1] in ".!?…\"”", i / len(blocks), 1 - i / len(blocks), text.count(",") / count)
     return rows
 
@@ -296,7 +298,7 @@ def train(pages: list[str], steps: int = STEPS, seed: int = 1) -> BlockLabeller:
         for _ in range(BATCH):
             own, other = marked[random.integers(len(marked))], marked[random.integers(len(marked))]
             batch.append(own if random.random() < 0.3 else _laid_out(random, own, other))
-        batch = [page[:80] for page in batch]
+        batch = [page[:TRAINED_BLOCKS] for page in batch]
         inputs, present = _padded([features([b for b, _ in page]) for page in batch])
         labels = np.zeros(present.shape, np.float32)
         for i, page in enumerate(batch):

@@ -194,3 +194,11 @@ def test_labeller_gradient_is_exact():
         low = loss()
         w[at] += 1e-4
         assert abs((high - low) / 2e-4 - g[at]) < 1e-4
+
+
+def test_quotes_in_tags():
+    pages = {'One <a href="x" y">link</a> here.': "One link here.", "<p title='a > b'>Text</p>": "Text", '<p class=a"b>Quote</p>': "Quote",
+             "<p" + ' a="b"' * 5000 + " never closed": None}
+    for html, text in pages.items():
+        found = " ".join(b[1] for b in main_text.blocks_of(html))
+        assert text is None or found == text
