@@ -117,6 +117,10 @@ def _vector(word: str, size: int) -> np.ndarray:
     return np.random.default_rng(zlib.crc32(word.encode("utf-8", "replace"))).standard_normal(size).astype(np.float32) / np.float32(np.sqrt(size))
 
 
+# Words share a table of random directions, as drawing one for every word of a corpus takes far longer than labelling it.
+_WORDS = np.random.default_rng(7).standard_normal((1 << 14, WORD_SIZE)).astype(np.float32) / np.float32(np.sqrt(WORD_SIZE))
+
+
 def _names_of(path: tuple[str, ...]) -> list[str]:
     """The names on a path and their parts, so that ``reader-comments`` also counts as ``comments``."""
     return [p for name in path if name not in ("html", "body") for p in ({name, *name.split("-")} if "-" in name else (name,))]
@@ -133,9 +137,9 @@ def features(blocks: list[Block]) -> np.ndarray:
     rows = np.zeros((len(blocks), PATH_SIZE + WORD_SIZE + 6), np.float32)
     for i, (path, text, links) in enumerate(blocks):
         count = text.count(" ") + 1
-        words = text.split(" ")
+        words = text.lower().encode("utf-8", "replace").split(b" ")
         rows[i, :PATH_SIZE] = _path_vector(path)
-        rows[i, PATH_SIZE:PATH_SIZE + WORD_SIZE] = sum(_vector(w.lower().strip(".,:;!?"), WORD_SIZE) for w in words) / len(words)
+        rows[i, PATH_SIZE:PATH_SIZE + WORD_SIZE] = _WORDS[[zlib.crc32(w.strip(b".,:;!?")) % len(_WORDS) for w in words]].mean(axis=0)
         rows[i, -6:] = (np.log1p(count) / 4, links, text[-1] in ".!?…\"”", i / len(blocks), 1 - i / len(blocks), text.count(",") / count)
     return rows
 
