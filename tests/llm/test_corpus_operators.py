@@ -126,6 +126,16 @@ def test_whole_characters_stay(spark):
     assert {r.text for r in repeated_passages.without_repeats(docs, 60).collect()} == {"añ", "bbò"}
 
 
+def test_summary_holds_the_remaining_text(spark, tmp_path):
+    # Made-up text: é and è share their first byte, which goes with the passage before it.
+    shared = " ".join(f"w{i}" for i in range(120))
+    rows = [(1, f"one {shared}é", "x"), (2, f"second {shared}è", "x"), (3, "alone", "x"), (4, None, "x")]
+    _frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in repeated_passages.run_repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in found.items()} == {1: "one\ufffd", 2: "second\ufffd", 3: "alone", 4: ""}
+    assert [found[i].n_removed for i in (1, 2, 3, 4)] == [len(shared) + 2] * 2 + [0, 0]
+
+
 def test_nearest_vectors_recall_and_order(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))
