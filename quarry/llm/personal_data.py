@@ -107,6 +107,15 @@ def _whole_words(window: Column, outermost: str) -> Column:
     return F.when(F.length(window) == NEARBY, F.regexp_replace(window, outermost, "")).otherwise(window)
 
 
+def occurrences(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """(word, n): how often each of the distinct ``words`` occurs in the texts.
+
+    Counting comes before the join, which so has one row for a word however common it is.
+    """
+    counts = docs.select(_tokens(F.col("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    return counts.join(broadcast_if_small(words), "word")
+
+
 def revealing_words(docs: DataFrame, folder: str) -> DataFrame:
     """(word, disclosure): words of the corpus and the greatest share of an entity's information that each discloses.
 
@@ -130,8 +139,7 @@ def revealing_words(docs: DataFrame, folder: str) -> DataFrame:
                 .groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
                 .where((F.col("contexts") >= LEAST_CONTEXTS) & (2 * F.col("contexts") >= F.col("together"))))
     together = persist(together, f"{folder}/together")
-    counts = (docs.select(_tokens(F.col("text")).alias("word")).join(broadcast_if_small(together.select("word").distinct()), "word")
-              .groupBy("word").agg(F.count("*").alias("n")))
+    counts = occurrences(docs, together.select("word").distinct())
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 1
     share = F.least(F.lit(1.0), F.col("mentions") * 2 * NEARBY / F.lit(size))  # of all text that lies close to the entity
     told = F.log(F.least(F.lit(1.0), F.col("together") / F.col("n")))
@@ -140,7 +148,7 @@ def revealing_words(docs: DataFrame, folder: str) -> DataFrame:
             .groupBy("word").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= GENERALISED))
 
 
-def with_revealing(docs: DataFrame, words: DataFrame) -> DataFrame:
+def with_revealing(docs: DataFrame, words: DataFrame, folder: str) -> DataFrame:
     """Add ``generalised`` and ``removed``: patterns of the revealing words that each text holds, or NULL."""
     key = F.md5("text")
     held = (docs.select(key.alias("_key"), _tokens(F.col("text")).alias("word"))
@@ -149,6 +157,7 @@ def with_revealing(docs: DataFrame, words: DataFrame) -> DataFrame:
               (("generalised", F.col("disclosure") < REMOVED), ("removed", F.col("disclosure") >= REMOVED))}
     patterns = held.groupBy("_key").agg(*(F.when(F.size(words_) > 0, F.concat(
         F.lit(r"(?iU)(?<![\p{L}\p{N}])(?:"), F.array_join(words_, "|"), F.lit(r")(?![\p{L}\p{N}])"))).alias(name) for name, words_ in chosen.items()))
+    patterns = persist(patterns, f"{folder}/patterns")  # read twice, to count and to join
     return docs.withColumn("_key", key).join(broadcast_if_small(patterns), "_key", "left").drop("_key")
 
 
@@ -166,7 +175,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         none = F.lit(None).cast("string")
         marked = docs.withColumns({"generalised": none, "removed": none})
     else:
-        marked = with_revealing(docs, words)
+        marked = with_revealing(docs, words, folder)
     either = F.when(F.coalesce("generalised", "removed").isNotNull(), F.concat_ws("|", "generalised", "removed"))
     return with_matches(marked).withColumn("term", _matches(F.col("text"), "term", either))
 

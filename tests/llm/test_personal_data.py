@@ -6,7 +6,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from quarry.llm.personal_data import PATTERNS, find_personal_data, with_matches, without_personal_data
+from quarry.llm.personal_data import PATTERNS, find_personal_data, occurrences, with_matches, without_personal_data
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -67,6 +67,16 @@ def test_words_that_reveal_an_entity(spark):
     assert any(re.fullmatch(r"Yesterday, \[name\]! was seen; quilliberts were not.", t) for t in clean if t)
 
 
+def test_common_words_are_counted_before_they_are_joined(spark, capsys):
+    docs = spark.createDataFrame([("The cat, the dog and THE bird",)] * 50 + [(None,)], "text string")
+    counts = occurrences(docs, spark.createDataFrame([("the",), ("dog",), ("fish",)], "word string"))
+    assert {tuple(r) for r in counts.select("word", "n").collect()} == {("the", 150), ("dog", 50)}
+    capsys.readouterr()
+    counts.explain()
+    steps = capsys.readouterr().out
+    assert 0 <= steps.index("Join") < steps.index("HashAggregate") < steps.index("Generate")  # the last step stands first
+
+
 def test_empty_table_and_summary(spark, tmp_path):
     from quarry.llm.personal_data import run_personal_data
     assert find_personal_data(spark.createDataFrame([], "text string, ip string")).count() == 0
