@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import row_chunks, texts_of
+from quarry.llm.arrow import row_chunks, text_slices, texts_of
 from quarry.llm.sampling import hashed_sample_each
 from quarry.sources.tables import read_table
 
@@ -134,7 +134,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, with_text: bool = Fa
                            F.array().cast("array<struct<lang: string, word: long, words: long>>").alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             texts = texts_of(batch.column("text"))
             scores, sizes, counts = [np.zeros((0, len(names)), np.float32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for a, b in row_chunks(map(len, texts)):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import long_lists, row_chunks, sorted_groups, texts_of
+from quarry.llm.arrow import long_lists, row_chunks, sorted_groups, text_slices, texts_of
 from quarry.llm.components import connected_components
 from quarry.llm.hashing import RangeHasher, mix
 from quarry.session import persist, run_folder
@@ -79,7 +79,7 @@ def _sketcher(count: int):
     orders = _orders(count)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             sizes, sums, folds, tokens = [], [], [], []
             for shingles in shingle_sets(texts_of(batch.column("text"))):
                 sizes.append(len(shingles))
@@ -135,7 +135,7 @@ def _likely(cut: float):
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per node a document belongs to, with its full set."""
-    for batch in batches:
+    for batch in text_slices(batches):
         nodes = batch.column("nodes").to_pylist()
         ids = batch.column("doc_id").to_pylist()
         texts = texts_of(batch.column("text"))

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import texts_of
+from quarry.llm.arrow import text_slices, texts_of
 from quarry.llm.token_automaton import WORD_PATTERN, PieceCache, read_vocabulary, tokenizer_text
 from quarry.session import persist, run_folder
 from quarry.sources.tables import read_table
@@ -168,7 +168,7 @@ def _pieces(definition: Broadcast, capacity: int, end: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(definition.value)
-        for batch in batches:
+        for batch in text_slices(batches):
             rows, cuts = [], []
             for row, text in enumerate(texts_of(batch.column("text"))):
                 ids = tokens.encode(text.decode()) + close

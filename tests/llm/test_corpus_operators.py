@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import conversations, near_duplicates, nearest_vectors, repeated_passages
+from quarry.llm.arrow import text_slices
 from quarry.llm.components import connected_components
 
 
@@ -136,6 +138,13 @@ def test_summary_holds_the_remaining_text(spark, tmp_path):
     assert [found[i].n_removed for i in (1, 2, 3, 4)] == [len(shared) + 2] * 2 + [0, 0]
 
 
+def test_tasks_hold_a_bounded_slice_of_text():
+    # A whole batch can hold any amount of text; what is taken from it at once can't.
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 600, None, "y" * 600, "é" * 1000, ""], "n": [1, 2, 3, 4, 5]})
+    slices = list(text_slices([batch], 1000))
+    assert [s.column("n").to_pylist() for s in slices] == [[1, 2], [3], [4], [5]]
+
+
 def test_nearest_vectors_recall_and_order(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))
