@@ -138,6 +138,16 @@ def test_summary_holds_the_remaining_text(spark, tmp_path):
     assert [found[i].n_removed for i in (1, 2, 3, 4)] == [len(shared) + 2] * 2 + [0, 0]
 
 
+def test_summary_has_a_text_without_short_passages(spark, tmp_path):
+    # Made-up text: 55 shared words are fewer than 400 bytes, 120 are more; é and è share their first byte.
+    few, many = " ".join(f"v{i}" for i in range(55)), " ".join(f"w{i}" for i in range(120))
+    rows = [(1, f"one {few} end", "x"), (2, f"two {few} stop", "x"), (3, f"third {many}é", "x"), (4, f"last {many}è", "x"), (5, None, "x")]
+    _frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in repeated_passages.run_repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r.clean_text.split() for i, r in found.items()} == {1: ["one", "end"], 2: ["two", "stop"], 3: ["thirdé"], 4: ["lastè"], 5: []}
+    assert [found[i].n_removed for i in (1, 2, 3, 4, 5)] == [0, 0, len(many) + 2, len(many) + 2, 0]
+
+
 def test_tasks_hold_a_bounded_slice_of_text():
     # A whole batch can hold any amount of text; what is taken from it at once can't.
     batch = pa.RecordBatch.from_pydict({"text": ["x" * 600, None, "y" * 600, "é" * 1000, ""], "n": [1, 2, 3, 4, 5]})
