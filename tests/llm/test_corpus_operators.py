@@ -96,6 +96,31 @@ def test_repeated_passages_match_all_windows(spark, monkeypatch):
             assert sorted((bytes(r.kept), len(r.spans), r.n_bytes) for r in found) == sorted((k, n, len(t)) for (k, n), t in zip(expected, texts))
 
 
+def test_repeats_are_found_however_tables_are_joined(spark, monkeypatch):
+    # Made-up text: every passage is shared by two documents with other words around it. Joins
+    # that start as shuffles, as over large tables, must not part the strings that are compared.
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    rows = []
+    for copies in [2] * 300 + [5]:  # the last one is counted window by window
+        shared = " ".join(word() for _ in range(70))
+        rows += [(len(rows) + k, " ".join([*(word() for _ in range(30)), shared, *(word() for _ in range(30))]), "x") for k in range(copies)]
+    rng.shuffle(rows)
+    monkeypatch.setattr(repeated_passages, "CROWD", 2)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for length, words in ((400, None), (1 << 16, 50)):
+            found = repeated_passages.cut_repeats(_frame(spark, rows), length, words=words).collect()
+            assert [len(r.spans) for r in found] == [1] * len(rows)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_repeated_words_match_all_windows(spark, monkeypatch):
     rows = _corpus()
     texts = [(t or "").encode() for _, t, _ in rows]
