op1_nearest_vectors: count collisions by place and read the vectors once

Symptom: the search took 1510 CPU seconds per GB, nine tenths of them in Python.
Evidence: profiling a block showed two thirds of a query's time in copying and counting the row numbers of 72 windows, most of the rest in fresh memory for the verified vectors; the table was read and aggregated twice, as doubles.
Fix: each vector keeps its place in the sorted arrays, so a window is two comparisons over small integers; verified vectors go to one reused array; rows and queries come from one aggregation, and floats stay floats until a task needs doubles.
Effect: at 0.6 GB of input CPU 180 -> 180 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 9836 -> 5143 s, shuffle 2.14 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 396 -> 196 s, peak JVM execution memory of a task 411 -> 344 MB; with hot keys, at 0.6 GB of input CPU 178 -> 141 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -28,6 +28,7 @@ WIDENING = 1.15
 VERIFIED_SHARE = 0.12  # windows widen until this share of a block is verified,
 VERIFIED_LEAST = 400   # but at least so many vectors
 BLOCK_ROWS = 8192
+QUERIES_AT_ONCE = 256
 
 
 class CollisionIndex:
@@ -41,39 +42,45 @@ class CollisionIndex:
         levelled = np.column_stack([self.vectors, np.sqrt(np.maximum(self.radius ** 2 - squares, 0))])
         self.directions = np.random.default_rng(5).standard_normal((levelled.shape[1], DIRECTIONS))
         placed = levelled @ self.directions
-        self.order = np.argsort(placed, axis=0).T.copy()  # of the vectors along each direction
-        self.sorted = np.take_along_axis(placed.T, self.order, axis=1)
         self.width = FIRST_WIDTH * placed.std(axis=0).max() or 1.0
-
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        """Rows found in at least ``COLLISIONS`` windows once enough of them are."""
+        order = np.argsort(placed, axis=0)
+        self.sorted = np.take_along_axis(placed, order, axis=0).T.copy()
+        # Each vector's place in the sorted arrays; small integers, as every query compares all of them.
+        self.places = np.argsort(order, axis=0).T.astype(np.min_scalar_type(len(ids)), order="C")
+        self.verified = np.empty_like(self.vectors)  # filled anew by each query; clean memory for every one costs more than the copy
+
+    def candidates(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Number of each query and the rows found in at least ``COLLISIONS`` of its windows, once enough of them are."""
         count = len(self.ids)
         wanted = min(count, max(VERIFIED_LEAST, int(VERIFIED_SHARE * count)))
         if wanted == count:
-            return np.arange(count)
-        centre = np.append(query * (self.radius / np.sqrt((query ** 2).sum())), 0) @ self.directions
-        low = high = [int(s.searchsorted(c)) for s, c in zip(self.sorted, centre)]
-        found, width = np.zeros(count, np.int64), self.width
-        while True:
-            ends = [s.searchsorted((c - width, c + width)).tolist() for s, c in zip(self.sorted, centre)]
-            entered = [part for rows, (start, end), l, h in zip(self.order, ends, low, high) for part in (rows[start:l], rows[h:end])]
-            found += np.bincount(np.concatenate(entered), minlength=count)  # only vectors that a wider window adds
-            hits = np.flatnonzero(found >= COLLISIONS)
-            if len(hits) >= wanted:
-                return hits
-            low, high = zip(*ends)
-            width *= WIDENING
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the best ``k`` verified vectors, ties to the smaller id."""
-        rows = self.candidates(query)
-        rows = rows[self.ids[rows] != query_id]
-        scores = self.vectors[rows] @ query
-        if len(rows) > k:
-            least = np.partition(scores, len(rows) - k)[len(rows) - k]
-            rows, scores = rows[scores >= least], scores[scores >= least]
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
+            yield from ((number, np.arange(count)) for number in range(len(queries)))
+            return
+        centres = np.array([np.append(q * (self.radius / np.sqrt((q ** 2).sum())), 0) @ self.directions for q in queries])
+        left, width = list(range(len(queries))), self.width
+        while left:
+            starts, ends = (np.array([s.searchsorted(c) for s, c in zip(self.sorted, (centres[left] + side).T)], self.places.dtype)
+                            for side in (-width, width))
+            short = []
+            for number, start, end in zip(left, starts.T, ends.T):
+                inside = (self.places >= start[:, None]) & (self.places < end[:, None])
+                hits = np.flatnonzero(inside.sum(axis=0, dtype=np.uint8) >= COLLISIONS)
+                if len(hits) >= wanted:
+                    yield number, hits
+                else:
+                    short.append(number)
+            left, width = short, width * WIDENING
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's id with the ids and inner products of its best ``k`` verified vectors, ties to the smaller id."""
+        for number, rows in self.candidates(queries):
+            rows = rows[self.ids[rows] != query_ids[number]]
+            scores = self.vectors.take(rows, axis=0, out=self.verified[:len(rows)], mode="clip") @ queries[number]
+            if len(rows) > k:
+                least = np.partition(scores, len(rows) - k)[len(rows) - k]
+                rows, scores = rows[scores >= least], scores[scores >= least]
+            best = np.lexsort((self.ids[rows], -scores))[:k]
+            yield query_ids[number], self.ids[rows[best]], scores[best]
 
 
 def _searcher(k: int):
@@ -84,10 +91,9 @@ def _searcher(k: int):
             numbers = batch.column("vec_id").to_numpy()
             if not len(keys):
                 continue
-            values = np.stack(batch.column("vector").to_numpy(zero_copy_only=False)) if len(set(map(len, batch.column("vector")))) == 1 else None
             cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (queries[1:] != queries[:-1])) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(keys)]):
-                part = values[a:b] if values is not None else np.stack(batch.column("vector")[int(a):int(b)].to_numpy(zero_copy_only=False))
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
+                part = batch.column("vector").slice(a, b - a).flatten().to_numpy().reshape(b - a, -1).astype(float)
                 if keys[a] != block:
                     block, ids, vectors, index = keys[a], [], [], None
                 if not queries[a]:
@@ -98,10 +104,12 @@ def _searcher(k: int):
                     if not ids:
                         continue
                     index = CollisionIndex(np.concatenate(ids), np.concatenate(vectors))
-                found = [index.search(i, q, k) for i, q in zip(numbers[a:b], part)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(numbers[a:b], [len(f[0]) for f in found])), pa.array(np.concatenate([f[0] for f in found])),
-                     pa.array(np.concatenate([f[1] for f in found]))], ["query_id", "vec_id", "score"])
+                for first in range(0, b - a, QUERIES_AT_ONCE):
+                    some = slice(first, first + QUERIES_AT_ONCE)
+                    query_ids, found, scores = zip(*index.search(numbers[a:b][some], part[some], k))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(query_ids, [len(f) for f in found])), pa.array(np.concatenate(found)),
+                         pa.array(np.concatenate(scores))], ["query_id", "vec_id", "score"])
     return run
 
 
@@ -114,14 +122,17 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, block_rows: int =
     smallest vector counts. Only vectors of equal dimension are compared.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"  # tasks widen floats themselves
+    rows = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("vector"))
             .where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
             .groupBy("vec_id").agg(F.min("vector").alias("vector")))
     blocks = max(1, -(-vectors.count() // block_rows))
-    data = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks).cast("long")).alias("part"), F.lit(False).alias("is_query"), "vec_id", "vector")
-    asked = rows.where(is_query).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("part"), F.lit(True).alias("is_query"), "vec_id", "vector")
-    both = data.union(asked).select((F.col("part") * 65536 + F.size("vector")).alias("block"), "is_query", "vec_id", "vector")
+    # Every row goes to its own block; a query goes to all blocks as well.
+    part = F.struct(F.pmod(F.xxhash64("vec_id"), F.lit(blocks).cast("long")).alias("part"), F.lit(False).alias("is_query"))
+    asked = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")),
+                        lambda block: F.struct(block.alias("part"), F.lit(True).alias("is_query")))
+    both = (rows.select(F.inline(F.when(is_query, F.concat(F.array(part), asked)).otherwise(F.array(part))), "vec_id", "vector")
+            .select((F.col("part") * 65536 + F.size("vector")).alias("block"), "is_query", "vec_id", "vector"))
     found = (both.repartition(max(blocks, 1), "block").sortWithinPartitions("block", "is_query")
              .mapInArrow(_searcher(k), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -202,6 +202,29 @@ def test_nearest_vectors_recall_and_order(spark):
     assert np.mean(share) >= 0.9
 
 
+def test_vectors_are_prepared_once_for_rows_and_queries(spark):
+    frame = spark.createDataFrame([(1, [1.0, 2.0]), (2, [2.0, 1.0])], "vec_id long, embedding array<float>")
+    plan = nearest_vectors.nearest_vectors(frame, F.col("vec_id") == 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [vec_id") == 1 and "array<double>" not in plan
+
+
+def test_candidates_are_the_vectors_found_in_enough_windows():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3000, 8)) + 4 * rng.normal(size=(15, 8))[np.arange(3000) % 15]
+    index = nearest_vectors.CollisionIndex(np.arange(3000), vectors)
+    levelled = np.column_stack([vectors, np.sqrt(np.maximum(index.radius ** 2 - (vectors ** 2).sum(axis=1), 0))]) @ index.directions
+    found, widened = dict(index.candidates(vectors[:60])), 0
+    assert sorted(found) == list(range(60))
+    for number, rows in found.items():
+        centre = np.append(vectors[number] * index.radius / np.linalg.norm(vectors[number]), 0) @ index.directions
+        width = index.width
+        while len(expected := np.flatnonzero((np.abs(levelled - centre) < width).sum(axis=1) >= nearest_vectors.COLLISIONS)) < 400:
+            width *= nearest_vectors.WIDENING
+            widened += 1
+        assert rows.tolist() == expected.tolist()
+    assert widened
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     # Made-up chat turns; 2 and 3 are snapshots of 1, 4 equals 1, 5 differs in its first turn.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye"), ("assistant", None)]
