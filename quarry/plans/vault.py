@@ -182,7 +182,9 @@ def vault_sales_as_of(hubs: DataFrame, link: DataFrame, versions: DataFrame, tim
     out = link.select("link_hash", *LINK_KEYS, F.col("load_date_ts").alias("_known"))
     for name in ("s_sales_metrics", "s_order_shipping", "s_geography"):
         key, attrs = SATELLITES[name]
-        out = out.join(_in_force(versions.where(F.col("satellite") == name), attrs, moments).toDF(key, name), key, "left")
+        known = _in_force(versions.where(F.col("satellite") == name), attrs, moments).toDF(key, name)
+        # Few places cover all links, so those are sent to the links and not the links to them.
+        out = out.join(broadcast_if_small(known) if name == "s_geography" else known, key, "left")
     for hub, parts in HUB_PARTS.items():
         h = (hubs.where(F.col("hub") == hub)
                  .select(F.col("hash_key").alias(f"hk_{hub}"),

@@ -104,6 +104,15 @@ def test_joins_on_the_stored_key_move_no_rows(spark, scratch_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_sales_report_moves_no_links_to_their_places(spark, scratch_dir):
+    load = dt.datetime(2024, 2, 1)
+    town, unknown = _row(1, load, "A", "1"), _row(2, load, "A", None)
+    rows = [town, town, (*unknown[:6], None, None, None, None, None, *unknown[11:]), (*_row(3, load, "A", "1")[:3], None, *town[4:])]
+    report = V.sales_by_segment_region(V.vault_sales_view(*V.build_vault(spark.createDataFrame(rows, SCHEMA), f"{scratch_dir}/v").values()))
+    assert "hashpartitioning(hk_geography" not in report._jdf.queryExecution().executedPlan().toString()
+    assert {(r.region, int(r.sales), r.links, r.orders) for r in report.collect()} == {("West", 30, 2, 2), (None, 10, 1, 1)}
+
+
 def test_missing_parent_is_found(spark, scratch_dir):
     lines = spark.createDataFrame([_row(1, dt.datetime(2024, 2, 1), "A", "1")], SCHEMA)
     V.build_vault(lines, f"{scratch_dir}/v")
