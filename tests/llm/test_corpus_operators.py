@@ -173,6 +173,21 @@ def test_summary_has_a_text_without_short_passages(spark, tmp_path):
     assert [found[i].n_removed for i in (1, 2, 3, 4, 5)] == [0, 0, len(many) + 2, len(many) + 2, 0]
 
 
+def test_found_repeats_are_shuffled_once_to_their_documents(spark):
+    # Made-up texts; rows without an id and with the id 0 share one.
+    shared, own = "".join(chr(97 + k * k % 23) for k in range(80)), "0123456789" * 3
+    rows = [(None, shared, "x"), (0, shared, "x"), (None, own, "x"), (1, own[:15] + shared, "x"), (2, None, "x")]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        cut = repeated_passages.cut_repeats(_frame(spark, rows), 60, words=50)
+        assert cut._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        left = sorted((r.doc_id is None, r.doc_id or 0, bytes(r.kept).decode()) for r in cut.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert left == [(False, 0, ""), (False, 1, own[:15]), (False, 2, ""), (True, 0, ""), (True, 0, own)]
+
+
 def test_tasks_hold_a_bounded_slice_of_text():
     # A whole batch can hold any amount of text; what is taken from it at once can't.
     batch = pa.RecordBatch.from_pydict({"text": ["x" * 600, None, "y" * 600, "é" * 1000, ""], "n": [1, 2, 3, 4, 5]})
